@@ -7,7 +7,7 @@ aggregation, and runs its windows on the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import (
@@ -20,8 +20,9 @@ from marquee.functions.columns import (
     pct,
     round_div,
     unscaled,
+    word_cap,
 )
-from marquee.operators.windows import partition_total, running_sum, top_n_per_group, with_neighbor
+from marquee.operators.windows import moving_mean, partition_total, running_sum, top_n_per_group, with_neighbor
 from marquee.sources.warehouse import Warehouse
 
 
@@ -115,3 +116,215 @@ def market_cumulative_share(spark: SparkSession, root: str) -> DataFrame:
         money_text("running_revenue").alias("running_revenue_by_rank"),
         pct("running_revenue", "year_total").alias("running_market_share_pct"),
     )
+
+
+def _year_totals(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
+    """Join each row to the total of ``value`` over its ``by`` group.
+
+    The totals are a separate aggregate (one row per group; for years, at
+    most one per calendar year of ``dim_time``) joined back by broadcast.  A
+    window partitioned by the year alone would put every row of a year into
+    one task.
+    """
+    totals = df.groupBy(*by).agg(F.sum(value).alias(name))
+    return df.join(F.broadcast(totals), by)
+
+
+def movie_revenue_concentration(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """Share of the ``top`` largest movies and the Herfindahl-Hirschman
+    index of movie revenues in each market-year (movies with revenue > 0)."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", movie=(), market=(), day=("year",))
+    per_movie = (
+        f.groupBy("market_key", "year", "movie_key").agg(money_sum("box_office_rev").alias("revenue"))
+        .filter(F.col("revenue") > 0)
+    )
+    order = Window.partitionBy("market_key", "year").orderBy(F.col("revenue").desc())
+    ranked = per_movie.select("*", F.row_number().over(order).alias("pos"))
+    g = ranked.groupBy("market_key", "year").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
+        F.sum(F.when(F.col("pos") <= top, F.col("revenue"))).alias("top_revenue"),
+        F.sum(F.col("revenue").cast("double") * F.col("revenue").cast("double")).alias("sq"),
+    )
+    total = F.col("total_revenue").cast("double")
+    return g.select(
+        "market_key", "year", "movies", "total_revenue",
+        (F.col("top_revenue").cast("double") / total * 100).alias("top5_share_pct"),
+        (F.col("sq") / (total * total) * 10000).alias("hhi"),
+    )
+
+
+def movie_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each movie's run: first and last day, active days, markets, revenue
+    and tickets."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(clean_name("movie_title").alias("title"),),
+                       market=(), day=("full_date",))
+    return f.groupBy("movie_key", "title").agg(
+        F.min("full_date").alias("first_date"),
+        F.max("full_date").alias("last_date"),
+        F.countDistinct("full_date").alias("active_days"),
+        F.countDistinct("market_key").alias("markets"),
+        money_sum("box_office_rev").alias("revenue"),
+        F.sum("tickets_sold").alias("tickets"),
+    )
+
+
+def movie_running_gross(spark: SparkSession, root: str) -> DataFrame:
+    """Daily box office of every movie with its cumulative gross to date."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(), market=(), day=("full_date",))
+    d = f.groupBy("movie_key", "full_date").agg(
+        money_sum("box_office_rev").alias("daily_revenue"), F.sum("tickets_sold").alias("daily_tickets")
+    )
+    return d.select(
+        "movie_key", "full_date", "daily_revenue", "daily_tickets",
+        running_sum("daily_revenue", ["movie_key"], ["full_date"]).cast("decimal(38,2)").alias("running_revenue"),
+        running_sum("daily_tickets", ["movie_key"], ["full_date"]).alias("running_tickets"),
+    )
+
+
+def market_month_revenue_trend(spark: SparkSession, root: str, months: int = 3) -> DataFrame:
+    """Monthly box office per market with moving averages over the market's
+    last ``months`` months present."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=None, market=(), day=("full_date",))
+    g = f.groupBy("market_key", F.trunc("full_date", "MM").alias("month_start")).agg(
+        money_sum("box_office_rev").alias("revenue"), F.sum("tickets_sold").alias("tickets")
+    )
+    return g.select(
+        "market_key", "month_start", "revenue", "tickets",
+        moving_mean("revenue", ["market_key"], ["month_start"], months).alias("revenue_ma3"),
+        moving_mean("tickets", ["market_key"], ["month_start"], months, scale=0).alias("tickets_ma3"),
+    )
+
+
+def content_type_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Box-office share of each content type per year, ranked."""
+    wh = Warehouse(spark, root)
+    ctype = word_cap(blank_to("content_type", "Unknown")).alias("content_type")
+    f = wh.movie_facts("box_office_rev", movie=(ctype,), market=(), day=("year",))
+    g = f.groupBy("year", "content_type").agg(money_sum("box_office_rev").alias("revenue"))
+    g = _year_totals(g, ["year"], "revenue", "year_total")
+    rank = F.dense_rank().over(Window.partitionBy("year").orderBy(F.col("revenue").desc_nulls_first()))
+    return g.select("year", "content_type", "revenue", pct("revenue", "year_total").alias("share_pct"),
+                    rank.alias("type_rank"))
+
+
+def rating_mix_by_market_year(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket share of each content rating per market and year."""
+    wh = Warehouse(spark, root)
+    rating = F.upper(blank_to("content_rating", "UNRATED")).alias("rating")
+    f = wh.movie_facts("tickets_sold", movie=(rating,), market=(), day=("year",))
+    g = f.groupBy("market_key", "year", "rating").agg(F.sum("tickets_sold").alias("tickets"))
+    total = F.sum("tickets").over(Window.partitionBy("market_key", "year"))
+    return g.select("market_key", "year", "rating", "tickets",
+                    pct(F.col("tickets"), total, scale=0).alias("share_pct"))
+
+
+def movie_market_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Markets each movie played per year and the share of its revenue from
+    its biggest market."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", movie=(), market=(), day=("year",))
+    per_market = f.groupBy("movie_key", "year", "market_key").agg(money_sum("box_office_rev").alias("revenue"))
+    g = per_market.groupBy("movie_key", "year").agg(
+        F.count(F.lit(1)).alias("markets"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.max("revenue").alias("top"),
+    )
+    share = F.when(F.col("revenue") > 0, pct("top", "revenue"))
+    return g.select("movie_key", "year", "markets", "revenue", share.alias("top_market_share_pct"))
+
+
+def market_year_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Average ticket price per market and year and its change against the
+    market's previous year present."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=None, market=(), day=("year",))
+    f = f.filter(F.col("box_office_rev").isNotNull() & F.col("tickets_sold").isNotNull())
+    g = f.groupBy("market_key", "year").agg(
+        money_sum("box_office_rev").alias("revenue"), F.sum("tickets_sold").alias("tickets")
+    )
+    price = F.when(F.col("tickets") > 0, round_div(unscaled("revenue", 2), unscaled("tickets", 2), 2))
+    g = g.select("*", price.alias("avg_price"))
+    g = with_neighbor(g, ["market_key"], ["year"], {"prior_price": "avg_price"})
+    return g.select("market_key", "year", "revenue", "tickets", "avg_price", "prior_price",
+                    growth_pct("avg_price", "prior_price").alias("price_change_pct"))
+
+
+def market_share_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's share of a year's box office and its change in points
+    from the previous calendar year (exact, rounded to 4 places)."""
+    g = market_year_totals(Warehouse(spark, root)).drop("tickets")
+    g = _year_totals(g, ["year"], "revenue", "year_total")
+    prior = g.select(
+        "market_name", (F.col("year") + 1).alias("year"),
+        F.col("revenue").alias("prior_revenue"), F.col("year_total").alias("prior_total"),
+    )
+    g = g.join(prior, ["market_name", "year"], "left")
+    r1, t1 = unscaled("revenue", 2), unscaled("year_total", 2)
+    r0, t0 = unscaled("prior_revenue", 2), unscaled("prior_total", 2)
+    share = round_div(r1, t1, 4, mult=100)
+    prior_share = round_div(r0, t0, 4, mult=100)
+    change = F.when(share.isNotNull() & prior_share.isNotNull(), round_div(r1 * t0 - r0 * t1, t1 * t0, 4, mult=100))
+    return g.select("market_name", "year", "revenue", share.cast("double").alias("share_pct"),
+                    prior_share.cast("double").alias("prior_share_pct"),
+                    change.cast("double").alias("share_change_pts"))
+
+
+def daily_box_office_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Nationwide box office per day: revenue, tickets, movies and markets
+    playing, and fact rows."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(), market=(), day=("full_date",))
+    return f.groupBy("full_date").agg(
+        money_sum("box_office_rev").alias("revenue"),
+        F.sum("tickets_sold").alias("tickets"),
+        F.countDistinct("movie_key").alias("movies"),
+        F.countDistinct("market_key").alias("markets"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def approx_distinct_movies_by_market_year(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct movies per market and year (fixed
+    memory per group, mergeable partial sketches) with exact row counts."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts(movie=(), market=(), day=("year",))
+    return f.groupBy("market_key", "year").agg(
+        F.approx_count_distinct("movie_key", rsd).cast("double").alias("distinct_movies_est"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def approx_ticket_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of per-row ticket price per
+    market and year (Greenwald-Khanna summaries, rank error 1/accuracy)."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=None, market=(), day=("year",))
+    f = f.filter(F.col("box_office_rev").isNotNull() & (F.col("tickets_sold") > 0))
+    price = (F.col("box_office_rev").cast("double") / F.col("tickets_sold").cast("double")).alias("price")
+    g = f.select("market_key", "year", price).groupBy("market_key", "year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("price", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return g.select("market_key", "year", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Movies carrying at least ``share`` of a year's performance rows.
+
+    Row counts per (year, movie) are combined on the map side, so a hot movie
+    costs one partial count per task; the yearly totals (one row per year)
+    join back by broadcast.  Counts are exact, well inside any sketch's
+    error bound.
+    """
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts(movie=None, market=None, day=("year",))
+    per_movie = f.groupBy("year", "movie_key").agg(F.count(F.lit(1)).alias("rows"))
+    g = _year_totals(per_movie, ["year"], "rows", "year_rows")
+    return g.filter(F.col("rows") >= F.col("year_rows") * share).select(
+        "year", "movie_key", F.col("rows").cast("double").alias("est_rows")
+    )

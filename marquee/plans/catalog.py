@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import areas, box_office, industry, search, theaters
+from marquee.plans import areas, box_office, industry, quality, search, theaters
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -42,4 +42,36 @@ REPORTS: dict[str, Report] = {
     "hybrid_movie_search_rank_dedup": search.hybrid_movie_search_rank_dedup,
     "movie_text_search": search.movie_text_search,
     "movie_search_vocabulary": search.movie_search_vocabulary,
+    "movie_revenue_concentration": box_office.movie_revenue_concentration,
+    "movie_lifetime_summary": box_office.movie_lifetime_summary,
+    "movie_running_gross": box_office.movie_running_gross,
+    "market_month_revenue_trend": box_office.market_month_revenue_trend,
+    "content_type_revenue_share": box_office.content_type_revenue_share,
+    "rating_mix_by_market_year": box_office.rating_mix_by_market_year,
+    "movie_market_reach": box_office.movie_market_reach,
+    "market_year_price_index": box_office.market_year_price_index,
+    "market_share_shift": box_office.market_share_shift,
+    "daily_box_office_totals": box_office.daily_box_office_totals,
+    "approx_distinct_movies_by_market_year": box_office.approx_distinct_movies_by_market_year,
+    "approx_ticket_price_quantiles": box_office.approx_ticket_price_quantiles,
+    "approx_heavy_hitter_movies": box_office.approx_heavy_hitter_movies,
+    "theater_revenue_growth": theaters.theater_revenue_growth,
+    "theater_active_days": theaters.theater_active_days,
+    "city_peak_day_per_year": theaters.city_peak_day_per_year,
+    "weekday_attendance_profile": theaters.weekday_attendance_profile,
+    "theater_chain_year_totals": theaters.theater_chain_year_totals,
+    "theater_top_days": theaters.theater_top_days,
+    "monthly_city_revenue_share": theaters.monthly_city_revenue_share,
+    "theater_capacity_profile": theaters.theater_capacity_profile,
+    "theater_city_rank_movement": theaters.theater_city_rank_movement,
+    "star_schema_load": quality.star_schema_load,
+    "fact_key_integrity": quality.fact_key_integrity,
+    "fact_repeat_audit": quality.fact_repeat_audit,
+    "movie_fact_distinct_rows": quality.movie_fact_distinct_rows,
+    "fact_triple_fanout": quality.fact_triple_fanout,
+    "late_arrival_profile": quality.late_arrival_profile,
+    "movie_attributes_clean": quality.movie_attributes_clean,
+    "theater_city_clean": quality.theater_city_clean,
+    "movie_title_collisions": quality.movie_title_collisions,
+    "theater_identity_groups": quality.theater_identity_groups,
 }

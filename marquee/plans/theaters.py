@@ -8,7 +8,7 @@ windows then run over at most one row per city or theater and period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import (
@@ -18,6 +18,7 @@ from marquee.functions.columns import (
     mean_round,
     money_sum,
     money_text,
+    pct,
     round_div,
     unscaled,
 )
@@ -226,3 +227,136 @@ def balanced_theaters(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
         "avg_capacity_pct",
         "balanced_performance_rank",
     )
+
+
+def theater_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year revenue and attendance change of every theater against
+    its previous year present; first years included with null growth."""
+    wh = Warehouse(spark, root)
+    f = wh.theater_facts("revenue_est", "attendance", theater=(), day=("year",))
+    g = f.groupBy("theater_key", "year").agg(
+        money_sum("revenue_est").alias("revenue"), F.sum("attendance").alias("attendance")
+    )
+    g = with_neighbor(g, ["theater_key"], ["year"], {"prior_revenue": "revenue", "prior_attendance": "attendance"})
+    return g.select(
+        "theater_key", "year", "revenue", "attendance", "prior_revenue", "prior_attendance",
+        growth_pct("revenue", "prior_revenue").alias("revenue_growth_pct"),
+        growth_pct("attendance", "prior_attendance", scale=0).alias("attendance_growth_pct"),
+    )
+
+
+def _theater_days(wh: Warehouse) -> DataFrame:
+    f = wh.theater_facts("attendance", theater=(), day=("full_date", "year"))
+    return f.groupBy("theater_key", "year", "full_date").agg(F.sum("attendance").alias("attendance"))
+
+
+def theater_active_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days each theater reported, had an audience, or was closed, per year,
+    and its mean attendance over active days."""
+    d = _theater_days(Warehouse(spark, root))
+    active = F.col("attendance") > 0
+    g = d.groupBy("theater_key", "year").agg(
+        F.count(F.lit(1)).alias("reporting_days"),
+        F.count(F.when(active, 1)).alias("active_days"),
+        F.count(F.when(F.col("attendance") == 0, 1)).alias("closed_days"),
+        F.sum(F.when(active, F.col("attendance"))).alias("active_sum"),
+    )
+    return g.select("theater_key", "year", "reporting_days", "active_days", "closed_days",
+                    mean_round("active_sum", "active_days", scale=0).alias("mean_daily_attendance"))
+
+
+def _city_days(wh: Warehouse) -> DataFrame:
+    f = _ops(wh, "attendance", with_null_city=False, day=("full_date", "year"))
+    return f.groupBy("city", "year", "full_date").agg(F.sum("attendance").alias("attendance"))
+
+
+def city_peak_day_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Busiest reporting day of each city per year (earliest on ties) and
+    the number of days reported.  One aggregation: the peak is a max over
+    (attendance, -day), so no window or second shuffle."""
+    d = _city_days(Warehouse(spark, root))
+    g = d.groupBy("city", "year").agg(
+        F.max(F.when(F.col("attendance").isNotNull(),
+                     F.struct("attendance", (-F.datediff("full_date", F.lit("1970-01-01"))).alias("neg_day")))
+              ).alias("peak"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    g = g.filter(F.col("peak").isNotNull())
+    return g.select("city", "year", F.date_add(F.lit("1970-01-01").cast("date"), -F.col("peak.neg_day"))
+                    .alias("peak_date"), F.col("peak.attendance").alias("peak_attendance"), "days")
+
+
+def weekday_attendance_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily attendance per city by ISO day of week (1 = Monday)."""
+    d = _city_days(Warehouse(spark, root)).filter(F.col("attendance").isNotNull())
+    weekday = ((F.dayofweek("full_date") + 5) % 7 + 1).alias("weekday")
+    g = d.groupBy("city", weekday).agg(F.count(F.lit(1)).alias("days"), F.sum("attendance").alias("total"))
+    return g.select("city", "weekday", "days", mean_round("total", "days", scale=0).alias("mean_attendance"))
+
+
+def theater_chain_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly revenue, attendance, theaters and cities per chain name, case
+    and padding variants merged."""
+    wh = Warehouse(spark, root)
+    f = wh.theater_facts("revenue_est", "attendance",
+                         theater=(clean_name("theater_name").alias("chain"), clean_name("location_city").alias("city")),
+                         day=("year",))
+    return f.groupBy("chain", "year").agg(
+        F.countDistinct("theater_key").alias("theaters"),
+        F.countDistinct("city").alias("cities"),
+        money_sum("revenue_est").alias("revenue"),
+        F.sum("attendance").alias("attendance"),
+    )
+
+
+def theater_top_days(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The ``n`` best-attended days of every theater per year, ties kept."""
+    d = _theater_days(Warehouse(spark, root)).filter(F.col("attendance").isNotNull())
+    d = top_n_per_group(d, ["theater_key", "year"], [F.col("attendance").desc()], n, rank_col="day_rank")
+    return d.select("theater_key", "year", "full_date", "attendance", "day_rank")
+
+
+def monthly_city_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's share of all theater revenue per month (null city
+    included as its own group)."""
+    wh = Warehouse(spark, root)
+    f = _ops(wh, "revenue_est", day=("full_date",))
+    g = f.groupBy(F.trunc("full_date", "MM").alias("month_start"), "city").agg(
+        money_sum("revenue_est").alias("revenue")
+    )
+    totals = g.groupBy("month_start").agg(F.sum("revenue").alias("month_total"))
+    g = g.join(F.broadcast(totals), "month_start")
+    return g.select("month_start", "city", "revenue", pct("revenue", "month_total").alias("share_pct"))
+
+
+def theater_capacity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per theater and year: mean seat use and how often readings are
+    missing, above 100 percent, or zero."""
+    wh = Warehouse(spark, root)
+    f = wh.theater_facts("capacity_pct", theater=(), day=("year",))
+    c = F.col("capacity_pct")
+    g = f.groupBy("theater_key", "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *_capacity_aggs(),
+        F.count(F.when(c.isNull(), 1)).alias("missing_rows"),
+        F.count(F.when(c > 100, 1)).alias("over_rows"),
+        F.count(F.when(c == 0, 1)).alias("zero_rows"),
+    )
+    return g.select("theater_key", "year", "rows",
+                    mean_round("cap_sum", "cap_n", scale=2).cast("decimal(7,2)").alias("mean_capacity_pct"),
+                    "missing_rows", "over_rows", "zero_rows")
+
+
+def theater_city_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Each theater's revenue rank in its city per year and the places it
+    moved since the prior calendar year."""
+    wh = Warehouse(spark, root)
+    f = _ops(wh, "revenue_est", with_null_city=False, day=("year",))
+    g = f.groupBy("theater_key", "city", "year").agg(money_sum("revenue_est").alias("revenue"))
+    rank = F.rank().over(Window.partitionBy("city", "year").orderBy(F.col("revenue").desc_nulls_last()))
+    g = g.select("*", rank.alias("revenue_rank"))
+    w = Window.partitionBy("theater_key").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("revenue_rank").over(w))
+    g = g.select("*", prior.alias("prior_rank"))
+    return g.select("theater_key", "city", "year", "revenue", "revenue_rank", "prior_rank",
+                    (F.col("prior_rank") - F.col("revenue_rank")).alias("rank_change"))

@@ -41,3 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
     costs no recomputation of the upstream joins."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, which must not exist yet, and
+    return the written table.  Nothing is overwritten or deleted: a rerun
+    writes to a new path (see :func:`new_path`)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
