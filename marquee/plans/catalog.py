@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import areas, box_office, industry, quality, search, theaters
+from marquee.plans import areas, box_office, industry, learning, quality, search, theaters
+from marquee.streaming import jobs, merge
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +75,20 @@ REPORTS: dict[str, Report] = {
     "theater_city_clean": quality.theater_city_clean,
     "movie_title_collisions": quality.movie_title_collisions,
     "theater_identity_groups": quality.theater_identity_groups,
+    "stream_market_year_totals": jobs.stream_market_year_totals,
+    "stream_city_month_operations": jobs.stream_city_month_operations,
+    "stream_top_movies_by_market_year": jobs.stream_top_movies_by_market_year,
+    "stream_fact_quarantine": jobs.stream_fact_quarantine,
+    "market_year_summary_upsert": merge.market_year_summary_upsert,
+    "content_type_classifier": learning.content_type_classifier,
+    "market_revenue_forecast": learning.market_revenue_forecast,
+    "theater_attendance_forecast": learning.theater_attendance_forecast,
+    "market_demand_segments": learning.market_demand_segments,
 }
+
+
+def all_queries() -> dict[str, Report]:
+    """Every query, the batch runner of the warehouse reports included."""
+    from marquee.plans import batch
+
+    return {**REPORTS, "report_batch_run": batch.report_batch_run}
