@@ -28,14 +28,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def load_summary(df: DataFrame, name: str) -> DataFrame:
-    """One row: row count, distinct rows (nulls equal), rows with a null key."""
+    """One row: row count, distinct rows (nulls equal), rows with a null key.
+
+    A single pass: rows are grouped on every column (the distinct rows, with
+    their copy counts and combined map-side), then the groups are summed."""
     keys = [c for c in df.columns if c.endswith("_key")]
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) if keys else F.lit(False)
-    counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.count(F.when(null_key, 1)).alias("key_null_rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_row_count"))
-    return counts.crossJoin(distinct).select(
-        F.lit(name).alias("table_name"), "row_count", "distinct_row_count", "key_null_rows"
-    )
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_row_count"),
+        F.coalesce(F.sum(F.when(null_key, F.col("copies"))), F.lit(0)).cast("long").alias("key_null_rows"),
+    ).select(F.lit(name).alias("table_name"), "row_count", "distinct_row_count", "key_null_rows")
 
 
 def star_schema_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -103,19 +107,24 @@ def fact_repeat_audit(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for fact in FACTS:
         f = wh.table(fact)
-        grain = f.groupBy(*FACT_GRAIN[fact]).agg(F.count(F.lit(1)).alias("n")).agg(
+        # Distinct rows with their copy counts, then grain keys with their row
+        # and distinct-row counts: every distinct row lies within one grain key.
+        copies = f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("copies"))
+        grain = copies.groupBy(*FACT_GRAIN[fact]).agg(
+            F.sum("copies").alias("n"), F.count(F.lit(1)).alias("d"))
+        rows.append(grain.agg(
             F.sum("n").alias("row_count"),
+            F.sum("d").alias("distinct_rows"),
             F.count(F.lit(1)).alias("grain_keys"),
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("shared_grain_rows"),
-        )
-        distinct = f.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        rows.append(grain.crossJoin(distinct).select(
+            F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("shared_grain_rows"),
+        ).select(
             F.lit(fact).alias("table_name"),
             F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-            "distinct_rows",
-            (F.coalesce("row_count", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("extra_copies"),
+            F.coalesce("distinct_rows", F.lit(0)).cast("long").alias("distinct_rows"),
+            (F.coalesce("row_count", F.lit(0)) - F.coalesce("distinct_rows", F.lit(0))).cast("long")
+            .alias("extra_copies"),
             "grain_keys",
-            F.col("shared_grain_rows").cast("long").alias("shared_grain_rows"),
+            F.coalesce("shared_grain_rows", F.lit(0)).cast("long").alias("shared_grain_rows"),
         ))
     return _union(rows)
 

@@ -8,7 +8,7 @@ windows then run over at most one row per city or theater and period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import (
@@ -135,22 +135,25 @@ def theater_year_metrics(spark: SparkSession, root: str) -> DataFrame:
     return theater_year_table(Warehouse(spark, root))
 
 
-def _benchmarks(ty: DataFrame) -> DataFrame:
-    """One row: sums and counts of the non-null theater-year measures."""
+def _benchmarks(ty: DataFrame) -> "Row":
+    """Sums and counts of the non-null theater-year measures: one small
+    aggregate, fetched as scalars so the filters below compare against
+    literals instead of joining a one-row table onto every theater-year."""
     return ty.agg(
         F.count(F.lit(1)).alias("theater_years"),
         F.sum("annual_theater_revenue").cast("decimal(38,2)").alias("rev_sum"),
         F.count("annual_theater_revenue").alias("rev_n"),
         F.sum("annual_attendance").cast("decimal(38,0)").alias("att_sum"),
         F.count("annual_attendance").alias("att_n"),
-    )
+    ).first()
 
 
-def _at_or_above_means() -> "F.Column":
-    # x >= sum / n  <=>  x * n >= sum  (n > 0): exact, no division.
+def _at_or_above_means(b: "Row") -> "F.Column":
+    # x >= sum / n  <=>  x * n >= sum  (n > 0): exact, no division.  With no
+    # non-null values the sum is null and nothing passes.
     return (
-        (F.col("annual_theater_revenue") * F.col("rev_n") >= F.col("rev_sum"))
-        & (F.col("annual_attendance") * F.col("att_n") >= F.col("att_sum"))
+        (F.col("annual_theater_revenue") * F.lit(b["rev_n"]) >= F.lit(b["rev_sum"]))
+        & (F.col("annual_attendance") * F.lit(b["att_n"]) >= F.lit(b["att_sum"]))
     )
 
 
@@ -169,11 +172,12 @@ def theater_year_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     theater-years reach both."""
     ty = materialize(theater_year_table(Warehouse(spark, root)))
     b = _benchmarks(ty)
-    above = ty.crossJoin(F.broadcast(b)).filter(_at_or_above_means()).agg(F.count(F.lit(1)).alias("above_both"))
-    return b.crossJoin(above).select(
-        "theater_years",
-        round_div(unscaled("rev_sum", 2), F.col("rev_n") * F.lit(100), 6).cast("double").alias("avg_revenue"),
-        round_div(unscaled("att_sum", 0), F.col("att_n"), 6).cast("double").alias("avg_attendance"),
+    return ty.agg(F.count(F.when(_at_or_above_means(b), 1)).alias("above_both")).select(
+        F.lit(b["theater_years"]).cast("long").alias("theater_years"),
+        round_div(unscaled(F.lit(b["rev_sum"]).cast("decimal(38,2)"), 2), F.lit(b["rev_n"]) * F.lit(100), 6)
+        .cast("double").alias("avg_revenue"),
+        round_div(unscaled(F.lit(b["att_sum"]).cast("decimal(38,0)"), 0), F.lit(b["att_n"]), 6)
+        .cast("double").alias("avg_attendance"),
         "above_both",
     )
 
@@ -211,7 +215,7 @@ def balanced_theaters(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """
     ty = materialize(theater_year_table(Warehouse(spark, root)))
     b = _benchmarks(ty)
-    kept = ty.crossJoin(F.broadcast(b)).filter(_at_or_above_means() & ~_invalid())
+    kept = ty.filter(_at_or_above_means(b) & ~_invalid())
     kept = kept.filter(F.col("city").isNotNull())
     ranked = top_n_per_group(
         kept, ["year"],
