@@ -36,7 +36,8 @@ def top_movies_by_market_year(spark: SparkSession, root: str, n: int = 5, limit:
     # Titles and ratings are cleaned on the dimension, once per movie.
     movie = (clean_name("movie_title").alias("movie_title"),
              blank_to("content_rating", "Unrated").alias("content_rating"))
-    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=movie, market=("market_name",), day=("year",))
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=movie, market=("market_name",), day=("year",),
+                       presum=True)
     g = (
         f.groupBy(F.col("year").alias("release_year"), "market_name", "movie_title", "content_rating")
         .agg(money_sum("box_office_rev").alias("revenue"), F.sum("tickets_sold").alias("tickets"))
@@ -134,7 +135,7 @@ def movie_revenue_concentration(spark: SparkSession, root: str, top: int = 5) ->
     """Share of the ``top`` largest movies and the Herfindahl-Hirschman
     index of movie revenues in each market-year (movies with revenue > 0)."""
     wh = Warehouse(spark, root)
-    f = wh.movie_facts("box_office_rev", movie=(), market=(), day=("year",))
+    f = wh.movie_facts("box_office_rev", movie=(), market=(), day=("year",), presum=True)
     per_movie = (
         f.groupBy("market_key", "year", "movie_key").agg(money_sum("box_office_rev").alias("revenue"))
         .filter(F.col("revenue") > 0)
@@ -160,7 +161,7 @@ def movie_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
     and tickets."""
     wh = Warehouse(spark, root)
     f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(clean_name("movie_title").alias("title"),),
-                       market=(), day=("full_date",))
+                       market=(), day=("full_date",), presum=True)
     return f.groupBy("movie_key", "title").agg(
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
@@ -174,7 +175,7 @@ def movie_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
 def movie_running_gross(spark: SparkSession, root: str) -> DataFrame:
     """Daily box office of every movie with its cumulative gross to date."""
     wh = Warehouse(spark, root)
-    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(), market=(), day=("full_date",))
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(), market=(), day=("full_date",), presum=True)
     d = f.groupBy("movie_key", "full_date").agg(
         money_sum("box_office_rev").alias("daily_revenue"), F.sum("tickets_sold").alias("daily_tickets")
     )
@@ -204,7 +205,7 @@ def content_type_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Box-office share of each content type per year, ranked."""
     wh = Warehouse(spark, root)
     ctype = word_cap(blank_to("content_type", "Unknown")).alias("content_type")
-    f = wh.movie_facts("box_office_rev", movie=(ctype,), market=(), day=("year",))
+    f = wh.movie_facts("box_office_rev", movie=(ctype,), market=(), day=("year",), presum=True)
     g = f.groupBy("year", "content_type").agg(money_sum("box_office_rev").alias("revenue"))
     g = _year_totals(g, ["year"], "revenue", "year_total")
     rank = F.dense_rank().over(Window.partitionBy("year").orderBy(F.col("revenue").desc_nulls_first()))
@@ -216,7 +217,7 @@ def rating_mix_by_market_year(spark: SparkSession, root: str) -> DataFrame:
     """Ticket share of each content rating per market and year."""
     wh = Warehouse(spark, root)
     rating = F.upper(blank_to("content_rating", "UNRATED")).alias("rating")
-    f = wh.movie_facts("tickets_sold", movie=(rating,), market=(), day=("year",))
+    f = wh.movie_facts("tickets_sold", movie=(rating,), market=(), day=("year",), presum=True)
     g = f.groupBy("market_key", "year", "rating").agg(F.sum("tickets_sold").alias("tickets"))
     total = F.sum("tickets").over(Window.partitionBy("market_key", "year"))
     return g.select("market_key", "year", "rating", "tickets",
@@ -227,7 +228,7 @@ def movie_market_reach(spark: SparkSession, root: str) -> DataFrame:
     """Markets each movie played per year and the share of its revenue from
     its biggest market."""
     wh = Warehouse(spark, root)
-    f = wh.movie_facts("box_office_rev", movie=(), market=(), day=("year",))
+    f = wh.movie_facts("box_office_rev", movie=(), market=(), day=("year",), presum=True)
     per_market = f.groupBy("movie_key", "year", "market_key").agg(money_sum("box_office_rev").alias("revenue"))
     g = per_market.groupBy("movie_key", "year").agg(
         F.count(F.lit(1)).alias("markets"),

@@ -82,6 +82,10 @@ FACT_REFERENCES = {
 # Dimension columns to bring into a join: names or expressions on the dimension.
 Cols = tuple["str | Column", ...]
 
+# Session setting: most rows a growing dimension may have to be broadcast.
+BROADCAST_ROWS_CONF = "marquee.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -137,9 +141,11 @@ class Warehouse:
     ones only after their row count is checked (see ``broadcast_if_small``).
     """
 
-    def __init__(self, spark: SparkSession, root: str, broadcast_max_rows: int = 2_000_000):
+    def __init__(self, spark: SparkSession, root: str, broadcast_max_rows: int | None = None):
         self.spark = spark
         self.root = root
+        if broadcast_max_rows is None:
+            broadcast_max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
         self.broadcast_max_rows = broadcast_max_rows
         self._tables: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
@@ -159,11 +165,16 @@ class Warehouse:
     def sized(self, name: str, df: DataFrame) -> DataFrame:
         """Mark ``df`` (derived from dimension ``name``, never larger than
         it) for broadcast when the dimension is fixed-size or checked small."""
+        return F.broadcast(df) if self.is_small(name) else df
+
+    def is_small(self, name: str) -> bool:
+        """Whether dimension ``name`` is fixed-size or checked small enough
+        to broadcast (counted once per instance)."""
         if name in FIXED_SIZE:
-            return F.broadcast(df)
+            return True
         if name not in self._small:
             _, self._small[name] = broadcast_if_small(self.table(name), self.broadcast_max_rows)
-        return F.broadcast(df) if self._small[name] else df
+        return self._small[name]
 
     # -- star joins ---------------------------------------------------------
 
@@ -172,19 +183,32 @@ class Warehouse:
         return self.dim("dim_time", "time_key", *cols)
 
     def movie_facts(self, *fact_cols: str, movie: Cols | None = (), market: Cols | None = (),
-                    day: Cols = ("full_date", "year")) -> DataFrame:
+                    day: Cols = ("full_date", "year"), presum: bool = False) -> DataFrame:
         """``fact_movie_performance`` inner-joined to its dimensions.
 
         ``movie`` / ``market``: dimension columns to bring; ``None`` skips the
         join (orphan keys then stay in).  Every fact row counts, repeats
         included; rows with a key missing from a joined dimension drop out.
+
+        ``presum``: for callers that only sum ``fact_cols`` (or take min, max
+        or distinct counts of the keys and day and market columns).  The
+        result then has no ``time_key``, and when ``dim_movie`` is too large
+        to broadcast the facts are first summed per movie key, market and day
+        columns (combined map-side), so the shuffle join to the movies moves
+        one row per group instead of every fact row, and a hit movie's rows
+        collapse before they reach a join partition.
         """
         f = self.table("fact_movie_performance").select("movie_key", "time_key", "market_key", *fact_cols)
         f = f.join(self.days(*day), "time_key")
         if market is not None:
             f = f.join(self.dim("dim_market", "market_key", *market), "market_key")
+        if presum:
+            f = f.drop("time_key")
         if movie is not None:
-            f = f.join(self.dim("dim_movie", "movie_key", *movie), "movie_key")
+            movies = self.dim("dim_movie", "movie_key", *movie)
+            if presum and not self.is_small("dim_movie"):
+                f = _summed(f, fact_cols)
+            f = f.join(movies, "movie_key")
         return f
 
     def theater_facts(self, *fact_cols: str, theater: Cols = (),
@@ -200,3 +224,9 @@ class Warehouse:
         f = self.table("fact_industry_metrics").select("company_key", "time_key", *fact_cols)
         f = f.join(self.days(*day), "time_key")
         return f.join(self.dim("dim_company", "company_key", *company), "company_key")
+
+
+def _summed(df: DataFrame, sums: tuple[str, ...]) -> DataFrame:
+    """``df`` summed over ``sums`` per distinct value of all other columns."""
+    keys = [c for c in df.columns if c not in sums]
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])

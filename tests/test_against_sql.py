@@ -5,6 +5,7 @@ import pytest
 
 from marquee.plans import reference_sql, sql_names
 from marquee.plans.catalog import REPORTS
+from marquee.sources.warehouse import BROADCAST_ROWS_CONF
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -20,3 +21,27 @@ def test_matches_sql(spark, sf001, name):
 def test_matches_sql_on_odd_rows(spark, odd, name):
     df = REPORTS[name](spark, odd)
     assert_same_rows(df.collect(), df.columns, duckdb_rows(odd, reference_sql(name)))
+
+
+# Reports that sum the movie facts before joining the movies when the movie
+# dimension is too large to broadcast.
+PRESUMMED = [
+    "top_movies_by_market_year",
+    "movie_revenue_concentration",
+    "movie_lifetime_summary",
+    "movie_running_gross",
+    "content_type_revenue_share",
+    "rating_mix_by_market_year",
+    "movie_market_reach",
+]
+
+
+@pytest.mark.parametrize("name", PRESUMMED)
+def test_matches_sql_without_dimension_broadcast(spark, sf001, name):
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    try:
+        df = REPORTS[name](spark, sf001)
+        rows = df.collect()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    assert_same_rows(rows, df.columns, duckdb_rows(sf001, reference_sql(name)))
