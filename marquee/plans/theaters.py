@@ -28,20 +28,27 @@ from marquee.sources.warehouse import Warehouse
 
 
 def _ops(wh: Warehouse, *fact_cols: str, with_null_city: bool = True, day=("full_date", "year"),
-         extra: tuple = ()) -> DataFrame:
-    """Operations joined to theater (``city`` cleaned) and day."""
+         extra: tuple = (), presum: bool = False, counted: tuple[str, ...] = ()) -> DataFrame:
+    """Operations joined to theater (``city`` cleaned) and day; ``presum`` and
+    ``counted`` as in :meth:`Warehouse.presummed`."""
     if not with_null_city:
         # Filter the dimension, so the null-city theaters never meet the facts.
         theater = wh.table("dim_theater").filter(F.col("location_city").isNotNull())
         theater = theater.select("theater_key", clean_name("location_city").alias("city"), *extra)
         f = wh.table("fact_theater_operations").select("theater_key", "time_key", *fact_cols)
         f = f.join(wh.days(*day), "time_key")
+        if presum:
+            f = wh.presummed(f, "dim_theater", fact_cols, counted)
         return f.join(wh.sized("dim_theater", theater), "theater_key")
-    return wh.theater_facts(*fact_cols, theater=(clean_name("location_city").alias("city"), *extra), day=day)
+    return wh.theater_facts(*fact_cols, theater=(clean_name("location_city").alias("city"), *extra), day=day,
+                            presum=presum, counted=counted)
 
 
-def _capacity_aggs() -> list:
-    return [F.sum("capacity_pct").alias("cap_sum"), F.count("capacity_pct").alias("cap_n")]
+def _capacity_aggs(presummed: bool = False) -> list:
+    """Sum and non-null count of capacity use (of pre-summed rows when
+    ``presummed``)."""
+    n = F.sum("capacity_pct_n") if presummed else F.count("capacity_pct")
+    return [F.sum("capacity_pct").alias("cap_sum"), n.alias("cap_n")]
 
 
 def _capacity_mean() -> "F.Column":
@@ -52,9 +59,10 @@ def city_month_moving_averages(spark: SparkSession, root: str, months: int = 3)
     """Monthly attendance and revenue per city with ``months``-month moving
     averages over the city's available months, and mean capacity use."""
     wh = Warehouse(spark, root)
-    f = _ops(wh, "attendance", "revenue_est", "capacity_pct", with_null_city=False, day=("full_date",))
-    g = f.groupBy(F.trunc("full_date", "MM").alias("month_start"), "city").agg(
-        F.sum("attendance").alias("attendance"), money_sum("revenue_est").alias("revenue"), *_capacity_aggs()
+    f = _ops(wh, "attendance", "revenue_est", "capacity_pct", with_null_city=False,
+             day=(F.trunc("full_date", "MM").alias("month_start"),), presum=True, counted=("capacity_pct",))
+    g = f.groupBy("month_start", "city").agg(
+        F.sum("attendance").alias("attendance"), money_sum("revenue_est").alias("revenue"), *_capacity_aggs(True)
     )
     order = ["month_start"]
     return g.select(
@@ -120,11 +128,12 @@ def city_next_period_rise(spark: SparkSession, root: str, limit: int = 75) -> Da
 def theater_year_table(wh: Warehouse) -> DataFrame:
     """One row per (theater_name as stored, cleaned city or null, year):
     revenue and attendance sums and rounded mean capacity."""
-    f = _ops(wh, "attendance", "revenue_est", "capacity_pct", extra=("theater_name",), day=("year",))
+    f = _ops(wh, "attendance", "revenue_est", "capacity_pct", extra=("theater_name",), day=("year",),
+             presum=True, counted=("capacity_pct",))
     g = f.groupBy("theater_name", "city", "year").agg(
         money_sum("revenue_est").alias("annual_theater_revenue"),
         F.sum("attendance").alias("annual_attendance"),
-        *_capacity_aggs(),
+        *_capacity_aggs(True),
     )
     return g.select("theater_name", "city", "year", "annual_theater_revenue", "annual_attendance",
                     _capacity_mean().alias("avg_capacity_pct"))
@@ -237,7 +246,7 @@ def theater_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year revenue and attendance change of every theater against
     its previous year present; first years included with null growth."""
     wh = Warehouse(spark, root)
-    f = wh.theater_facts("revenue_est", "attendance", theater=(), day=("year",))
+    f = wh.theater_facts("revenue_est", "attendance", theater=(), day=("year",), presum=True)
     g = f.groupBy("theater_key", "year").agg(
         money_sum("revenue_est").alias("revenue"), F.sum("attendance").alias("attendance")
     )
@@ -355,7 +364,7 @@ def theater_city_rank_movement(spark: SparkSession, root: str) -> DataFrame:
     """Each theater's revenue rank in its city per year and the places it
     moved since the prior calendar year."""
     wh = Warehouse(spark, root)
-    f = _ops(wh, "revenue_est", with_null_city=False, day=("year",))
+    f = _ops(wh, "revenue_est", with_null_city=False, day=("year",), presum=True)
     g = f.groupBy("theater_key", "city", "year").agg(money_sum("revenue_est").alias("revenue"))
     rank = F.rank().over(Window.partitionBy("city", "year").orderBy(F.col("revenue").desc_nulls_last()))
     g = g.select("*", rank.alias("revenue_rank"))

@@ -202,20 +202,38 @@ class Warehouse:
         f = f.join(self.days(*day), "time_key")
         if market is not None:
             f = f.join(self.dim("dim_market", "market_key", *market), "market_key")
+        if movie is None:
+            return f.drop("time_key") if presum else f
+        movies = self.dim("dim_movie", "movie_key", *movie)
         if presum:
-            f = f.drop("time_key")
-        if movie is not None:
-            movies = self.dim("dim_movie", "movie_key", *movie)
-            if presum and not self.is_small("dim_movie"):
-                f = _summed(f, fact_cols)
-            f = f.join(movies, "movie_key")
-        return f
+            f = self.presummed(f, "dim_movie", fact_cols)
+        return f.join(movies, "movie_key")
+
+    def presummed(self, f: DataFrame, dim: str, sums: tuple[str, ...], counted: tuple[str, ...] = ()) -> DataFrame:
+        """Facts ready for a sum-only report joining ``dim`` next.
+
+        ``time_key`` is dropped and each ``counted`` column gets a non-null
+        count ``<col>_n``, so callers sum ``sums`` and counts alike.  When
+        ``dim`` is too large to broadcast, rows are first summed per distinct
+        value of the remaining columns (combined map-side): the shuffle join
+        then moves one row per group, and a hot key collapses before it
+        reaches a join partition.
+        """
+        f = f.drop("time_key")
+        f = f.select("*", *[F.col(c).isNotNull().cast("long").alias(f"{c}_n") for c in counted])
+        if self.is_small(dim):
+            return f
+        return _summed(f, tuple(sums) + tuple(f"{c}_n" for c in counted))
 
     def theater_facts(self, *fact_cols: str, theater: Cols = (),
-                      day: Cols = ("full_date", "year")) -> DataFrame:
-        """``fact_theater_operations`` inner-joined to theater and day."""
+                      day: Cols = ("full_date", "year"), presum: bool = False,
+                      counted: tuple[str, ...] = ()) -> DataFrame:
+        """``fact_theater_operations`` inner-joined to theater and day
+        (``presum``, ``counted``: see :meth:`presummed`)."""
         f = self.table("fact_theater_operations").select("theater_key", "time_key", *fact_cols)
         f = f.join(self.days(*day), "time_key")
+        if presum:
+            f = self.presummed(f, "dim_theater", fact_cols, counted)
         return f.join(self.dim("dim_theater", "theater_key", *theater), "theater_key")
 
     def industry_facts(self, *fact_cols: str, company: Cols = (),

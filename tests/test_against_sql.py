@@ -23,9 +23,15 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(df.collect(), df.columns, duckdb_rows(odd, reference_sql(name)))
 
 
-# Reports that sum the movie facts before joining the movies when the movie
+# Reports that sum the facts before joining the movies or theaters when that
 # dimension is too large to broadcast.
 PRESUMMED = [
+    "city_month_moving_averages",
+    "theater_year_metrics",
+    "theater_year_benchmarks",
+    "balanced_theaters",
+    "theater_revenue_growth",
+    "theater_city_rank_movement",
     "top_movies_by_market_year",
     "movie_revenue_concentration",
     "movie_lifetime_summary",
