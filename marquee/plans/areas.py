@@ -29,10 +29,10 @@ def area_source_table(wh: Warehouse) -> DataFrame:
     )
     theater = wh.table("dim_theater").filter(F.col("location_city").isNotNull())
     theater = wh.sized("dim_theater", theater.select("theater_key", clean_name("location_city").alias("area_name")))
+    ops = wh.table("fact_theater_operations").select("theater_key", "time_key", "revenue_est", "attendance")
+    ops = wh.presummed(ops.join(wh.days("year"), "time_key"), "dim_theater", ("revenue_est", "attendance"))
     ops = (
-        wh.table("fact_theater_operations").select("theater_key", "time_key", "revenue_est", "attendance")
-        .join(wh.days("year"), "time_key")
-        .join(theater, "theater_key")
+        ops.join(theater, "theater_key")
         .groupBy("area_name", "year")
         .agg(money_sum("revenue_est").alias("revenue_amount"), F.sum("attendance").alias("audience_count"))
         .select(F.lit(THEATER_SOURCE).alias("source_type"), "area_name", "year", "revenue_amount", "audience_count")

@@ -26,6 +26,8 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 # Reports that sum the facts before joining the movies or theaters when that
 # dimension is too large to broadcast.
 PRESUMMED = [
+    "area_source_signal",
+    "area_demand_signal",
     "city_month_moving_averages",
     "theater_year_metrics",
     "theater_year_benchmarks",
