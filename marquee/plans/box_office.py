@@ -140,14 +140,19 @@ def movie_revenue_concentration(spark: SparkSession, root: str, top: int = 5) ->
         f.groupBy("market_key", "year", "movie_key").agg(money_sum("box_office_rev").alias("revenue"))
         .filter(F.col("revenue") > 0)
     )
-    order = Window.partitionBy("market_key", "year").orderBy(F.col("revenue").desc())
-    ranked = per_movie.select("*", F.row_number().over(order).alias("pos"))
-    g = ranked.groupBy("market_key", "year").agg(
+    # Totals aggregate map-side; only the top movies of each market-year are
+    # ranked (the rank filter is applied per partition before the shuffle),
+    # so a market-year with millions of movies never sorts in one task.
+    totals = per_movie.groupBy("market_key", "year").agg(
         F.count(F.lit(1)).alias("movies"),
         F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
-        F.sum(F.when(F.col("pos") <= top, F.col("revenue"))).alias("top_revenue"),
         F.sum(F.col("revenue").cast("double") * F.col("revenue").cast("double")).alias("sq"),
     )
+    leaders = (
+        top_n_per_group(per_movie, ["market_key", "year"], [F.col("revenue").desc()], top, method="row_number")
+        .groupBy("market_key", "year").agg(F.sum("revenue").alias("top_revenue"))
+    )
+    g = totals.join(leaders, ["market_key", "year"])
     total = F.col("total_revenue").cast("double")
     return g.select(
         "market_key", "year", "movies", "total_revenue",
