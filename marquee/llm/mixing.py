@@ -96,10 +96,12 @@ def source_cuts(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
             F.coalesce(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("key"))),
                        F.shiftleft(F.min("range"), KEY_BITS - bits) - 1).alias("cut"))
     )
-    return (
+    cuts = (
         targets.alias("t").join(cuts.alias("s"), same, "left")
         .select("t.source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(-1)).alias("cut"))
     )
+    # Written, its size is known, and Spark can broadcast it rather than gather a large source's rows in one task.
+    return publish(cuts, new_path(sized.sparkSession, "mix-cuts"))
 
 
 def with_copies(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -134,6 +136,5 @@ def mix_documents(docs: DataFrame, size: Column, source: str = "source", keys: t
     key = spread_key(*keys, bits=KEY_BITS).alias("key")
     sized = docs.select(F.col(source).alias("source"), size.alias("size"), key)
     cuts = source_cuts(publish(sized, new_path(docs.sparkSession, "mix-sizes")), **rules)
-    cuts = publish(cuts, new_path(docs.sparkSession, "mix-cuts"))
     taken = with_copies(docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), key), cuts)
     return taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
