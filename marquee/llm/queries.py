@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, quality_rules, sharding
+from marquee.llm import decontamination, mixing, quality_classifier, quality_rules, sharding
 from marquee.llm.columns import text_of, word_count
 from marquee.sources.storage import new_path, publish
 
@@ -42,3 +42,18 @@ def host_quality(spark: SparkSession, root: str) -> DataFrame:
     out = quality_rules.judged(docs, quality_rules.host_verdicts(docs))
     return out.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                       "base_failed", "kept", "host", "host_rate", "host_failed")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with the share of the item found."""
+    return decontamination.contained_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of each document (0 toxic, 1 poor, 2 good), the chance
+    that it is good, and whether it is kept for that."""
+    docs = table(spark, root, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality").isNotNull(), 1 + F.col("quality"))
+    ratings = table(spark, root, "labels").select("doc_id", grade.cast("int").alias("grade"))
+    rated = quality_classifier.rate(docs, quality_classifier.train(docs, ratings, 3))
+    return rated.withColumn("kept", F.col("p_top") >= 0.5)
