@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, mixing, quality_classifier, quality_rules, sharding
+from marquee.llm import decontamination, mixing, quality_classifier, quality_rules, repeats, sharding
 from marquee.llm.columns import text_of, word_count
 from marquee.sources.storage import new_path, publish
 
@@ -57,3 +57,9 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     ratings = table(spark, root, "labels").select("doc_id", grade.cast("int").alias("grade"))
     rated = quality_classifier.rate(docs, quality_classifier.train(docs, ratings, 3))
     return rated.withColumn("kept", F.col("p_top") >= 0.5)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document loses with passages of 35 words or more that
+    stand elsewhere too, and a checksum of what it keeps."""
+    return repeats.repeat_digest(table(spark, root, "documents"))
