@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, mixing, quality_classifier, quality_rules, repeats, sharding
+from marquee.llm import decontamination, mixing, quality_classifier, quality_rules, repeats, sharding, similar_texts
 from marquee.llm.columns import text_of, word_count
 from marquee.sources.storage import new_path, publish
 
@@ -63,3 +63,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words that each document loses with passages of 35 words or more that
     stand elsewhere too, and a checksum of what it keeps."""
     return repeats.repeat_digest(table(spark, root, "documents"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word
+    sequences, directly or through others."""
+    return similar_texts.similar_documents(table(spark, root, "documents"), 3, 90)
