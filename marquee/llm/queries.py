@@ -6,7 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, mixing, quality_classifier, quality_rules, repeats, sharding, similar_texts
+from marquee.llm import (
+    decontamination,
+    mixing,
+    page_text,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    similar_texts,
+    web_archive,
+)
 from marquee.llm.columns import text_of, word_count
 from marquee.sources.storage import new_path, publish
 
@@ -69,3 +79,22 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word
     sequences, directly or through others."""
     return similar_texts.similar_documents(table(spark, root, "documents"), 3, 90)
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pages to web archives, each distinct large payload once, and
+    describe what is read back."""
+    path = new_path(spark, "archive")
+    web_archive.write_archive(table(spark, root, "pages"), path)
+    records = web_archive.read_archive(spark, path)
+
+    def page(uri: str):
+        return F.nullif(F.regexp_extract(uri, r"urn:page:(-?\d*)", 1), F.lit("")).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page and its length in characters."""
+    return page_text.page_texts(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
