@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import WHITE, text_of, words
+from marquee.sources.storage import new_path, publish
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -111,6 +112,10 @@ def judged(docs: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns."""
-    rows = measured(docs, text, host)
+    """The rows of ``docs`` that the rules keep, with their columns.
+
+    The measured rows are written first: a filter on them would otherwise
+    repeat the measuring within itself.
+    """
+    rows = publish(measured(docs, text, host), new_path(docs.sparkSession, "quality-rows"))
     return judged(rows, host_verdicts(rows)).where("kept").select("row.*")
