@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     decontamination,
+    language_model,
     mixing,
     page_text,
     quality_classifier,
@@ -98,3 +99,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each page and its length in characters."""
     return page_text.page_texts(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is under a model of the corpus."""
+    return language_model.score_documents(table(spark, root, "documents"))
