@@ -25,6 +25,7 @@ MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUP_LINE_SHARE = 0.3
 MEAN_WORD_CHARS = (3.0, 10.0)
 BAD_HOST_RATE = 0.5
+BROADCAST_ROWS = 1_000_000
 
 
 def _without(text: Column, chars: str) -> Column:
@@ -114,8 +115,15 @@ def judged(docs: DataFrame, hosts: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns.
 
-    The measured rows are written first: a filter on them would otherwise
-    repeat the measuring within itself.
+    The verdict depends on host and text alone, so only the measures and a
+    hash of the two are written, and rows are dropped by that hash.
     """
-    rows = publish(measured(docs, text, host), new_path(docs.sparkSession, "quality-rows"))
-    return judged(rows, host_verdicts(rows)).where("kept").select("row.*")
+    spark = docs.sparkSession
+    key = F.xxhash64(F.col(host), text_of(text))
+    rows = measured(docs.select(F.col(host).alias("host"), F.col(text).alias("text"), key.alias("key")), "text", "host")
+    rows = publish(rows.withColumn("row", F.struct("row.key")), new_path(spark, "quality-rows"))
+    bad = judged(rows, publish(host_verdicts(rows), new_path(spark, "quality-hosts"))).where("not kept")
+    bad = publish(bad.select("row.key").distinct(), new_path(spark, "quality-rejected"))
+    few = bad.count() <= BROADCAST_ROWS
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return keyed.join(F.broadcast(bad) if few else bad, "key", "left_anti").select("row.*")
