@@ -163,7 +163,8 @@ def _blocks(described: DataFrame) -> DataFrame:
     rows = described.select("set_key", F.explode("parts").alias("part"))
     shared = rows.groupBy("part").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a <> b")
     shared = publish(shared.select("part", "a"), new_path(spark, "similar-parts"))
-    block = components(rows.join(shared, "part").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct())
+    few = shared.count() <= BROADCAST_ROWS
+    block = components(rows.join(F.broadcast(shared) if few else shared, "part").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct())
     block = block.unionAll(block.select(F.col("root").alias("node"), "root").distinct())
     sets = described.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("size"))
     members = publish(sets.join(block.withColumnRenamed("node", "set_key"), "set_key"), new_path(spark, "similar-members"))
