@@ -15,7 +15,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     join and adaptive execution can still split skewed keys or switch to a
     broadcast at run time once the real size is known.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     return (F.broadcast(df) if small else df), small
 
 

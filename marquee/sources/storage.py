@@ -24,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
