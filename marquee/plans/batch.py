@@ -15,15 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.catalog import WAREHOUSE_REPORTS
-from marquee.sources.storage import new_path
+from marquee.sources.storage import new_path, read_if_written
 
 
 def _done(spark: SparkSession, run: str) -> dict[str, tuple[str, int]]:
-    try:
-        rows = spark.read.parquet(f"{run}/_done").collect()
-    except Exception:
-        return {}
-    return {r["report_name"]: (r["folder"], r["row_count"]) for r in rows}
+    done = read_if_written(spark, f"{run}/_done")
+    return {r["report_name"]: (r["folder"], r["row_count"]) for r in done.collect()} if done else {}
 
 
 def report_batch_run(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:

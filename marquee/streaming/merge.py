@@ -1,16 +1,16 @@
 """Incremental merge of arriving fact rows into a keyed summary.
 
-Rows are taken in ``loaded_at`` order in windows of arrival time: batch
-``i`` holds the rows with ``loaded_at`` in ``(start + i*step, start +
-(i+1)*step]``, so rows with equal arrival times never straddle two batches.
+Rows arrive in ``loaded_at`` order and are merged in batches of arrival time.
 Facts are stored in arrival order, so each batch's filter prunes Parquet row
 groups by their min/max statistics.
 
-Each batch is aggregated per key and merged into the previous summary version
-(sums add, counts add, latest arrival wins) to give a new version, committed
-with its batch number.  A restart continues after the last committed batch,
-so no batch is skipped or merged twice.  Sums and counts are associative, so
-the final table is the same for any batch size.
+A batch ends before the newest arrival time seen, because more rows with that
+time may still come.  It is aggregated per key and merged into the settled
+summary (sums add, counts add, latest arrival wins), which is committed under
+the time where the batch ends.  The next run continues from that time,
+whatever its batch size.  The rows not settled yet, those of the newest
+arrival time and those without one, are added to each published summary and
+read again by the next run.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from marquee.sources.warehouse import Warehouse
 from marquee.streaming.sources import VersionedTable
 
 KEY = ["market_key", "year"]
+EPOCH, TICK = dt.datetime(1970, 1, 1), dt.timedelta(microseconds=1)
 
 
 def _ntz(t: dt.datetime) -> F.Column:
@@ -51,34 +52,34 @@ def _merge(summary: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(
+        money_sum("box_office_rev").alias("revenue"),
+        F.sum("tickets_sold").alias("tickets"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
 def market_year_summary_upsert(spark: SparkSession, root: str, batch_days: int = 90, out: str | None = None) -> DataFrame:
     """Merge ``fact_movie_performance`` into the (market_key, year) summary
     in arrival batches of ``batch_days`` days; returns the final summary.
-    Calling it again with the same ``out`` resumes after the last committed
-    batch."""
+    Calling it again with the same ``out`` merges what has arrived since."""
     wh = Warehouse(spark, root)
-    table = VersionedTable(spark, out or new_path(spark, "market-year-upsert"))
+    out = out or new_path(spark, "market-year-upsert")
+    published, settled = VersionedTable(spark, out), VersionedTable(spark, f"{out}/settled")
     facts = wh.movie_facts("box_office_rev", "tickets_sold", "loaded_at", movie=None, market=(), day=("year",))
-    bounds = wh.table("fact_movie_performance").agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"))
-    lo, hi = bounds.collect()[0]
-    if lo is None:
-        return spark.createDataFrame([], "market_key long, year int, revenue decimal(38,2), tickets long, "
-                                         "fact_rows long, last_loaded_at timestamp_ntz")
-    step = dt.timedelta(days=batch_days)
-    start = lo - dt.timedelta(microseconds=1)
-    batches = int((hi - start) / step) + 1
-    commits = table.commits()
-    done = -1 if commits is None else commits.agg(F.max("batch_id")).collect()[0][0]
-    summary = table.read() if done >= 0 else None
-    for i in range(done + 1, batches):
-        a, b = start + i * step, start + (i + 1) * step
-        rows = facts.filter((F.col("loaded_at") > _ntz(a)) & (F.col("loaded_at") <= _ntz(b)))
-        batch = rows.groupBy(*KEY).agg(
-            money_sum("box_office_rev").alias("revenue"),
-            F.sum("tickets_sold").alias("tickets"),
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        table.write(_merge(summary, batch), i)
-        summary = table.read()
-    return summary
+    arrival = F.col("loaded_at")
+    first, newest = wh.table("fact_movie_performance").agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    done = settled.last_batch()
+    start = first if done is None else EPOCH + done * TICK
+    summary = None if done is None else settled.read()
+    while newest is not None and start < newest:
+        end = min(start + dt.timedelta(days=batch_days), newest)
+        batch = _totals(facts.filter((arrival >= _ntz(start)) & (arrival < _ntz(end))))
+        settled.write(_merge(summary, batch), (end - EPOCH) // TICK)
+        summary, start = settled.read(), end
+    unsettled = arrival.isNull() if newest is None else arrival.isNull() | (arrival >= _ntz(start))
+    last = published.last_batch()
+    published.write(_merge(summary, _totals(facts.filter(unsettled))), 0 if last is None else last + 1)
+    return published.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.storage import read_if_written
 from marquee.sources.warehouse import SCHEMAS, table_path
 
 
@@ -43,10 +44,11 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:
-            return None
+        return read_if_written(self.spark, f"{self.path}/_commits")
+
+    def last_batch(self) -> int | None:
+        c = self.commits()
+        return None if c is None else c.agg(F.max("batch_id")).first()[0]
 
     def committed(self, batch_id: int) -> bool:
         c = self.commits()

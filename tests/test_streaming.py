@@ -97,6 +97,21 @@ def test_upsert_same_for_any_batch_size_and_resumes(spark):
     assert sum(r[4] for r in resumed) == sum(1 for r in facts if r[2] in (101, 102))
 
 
+def test_upsert_merges_rows_that_arrive_between_runs(spark):
+    facts = _facts(seed=21)
+    newest = facts[-1][-1]
+    same_time = [(1, 20160105, 101, Decimal("10.00"), 4, newest)] * 2
+    later = [(2, 20170303, 102, Decimal("7.50"), None, newest + dt.timedelta(days=10))]
+    out = tempfile.mkdtemp(prefix="marquee-upsert-") + "/summary"
+    steps = [(facts[:2], 5), (facts[:150], 30), (facts, 5000), (facts + same_time, 90), (facts + same_time + later, 7)]
+    for rows, days in steps:
+        root = _root(spark, rows)
+        merged = market_year_summary_upsert(spark, root, batch_days=days, out=out)
+        assert sorted(map(tuple, merged.collect())) == sorted(
+            map(tuple, market_year_summary_upsert(spark, root, batch_days=5000).collect()))
+        assert sum(r["fact_rows"] for r in merged.collect()) == sum(1 for r in rows if r[2] in (101, 102))
+
+
 def test_report_batch_run_resumes_without_rewriting(spark, sf0001):
     run = tempfile.mkdtemp(prefix="marquee-run-") + "/run"
     first = {r["report_name"]: r["row_count"] for r in report_batch_run(spark, sf0001, run=run).collect()}
