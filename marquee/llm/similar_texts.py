@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_of
@@ -34,6 +34,7 @@ from marquee.sources.storage import new_path, publish
 SMALL_SET = 30
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 1_000_000
+SENT_ROWS = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -92,24 +93,45 @@ class Parts:
         return join_hashes(sums, mix(names.astype(np.uint64) + salt))
 
 
-def _described(n: int, percent: int) -> Callable:
+def _described(n: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(percent)
         for batch in batches:
-            seen, sizes, sets, keys = set(), [], [], []
+            sets = [(len(grams), set_key(grams)) for grams in shingle_sets(batch["text"], n)]
+            sizes, keys = np.array(sets, np.uint64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_key"], batch["doc_id"], pa.array(sizes.astype(np.int64)), pa.array(keys.copy().view(np.int64))],
+                ["row_key", "doc_id", "n_shingles", "set_key"])
+    return run
+
+
+def linked_in_batch(parts: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each part with the first set that has it.  The other sets that have it
+    are linked to that one by a part of their own, once for each two sets."""
+    order = np.argsort(parts, kind="stable")
+    parts, sets = parts[order], sets[order]
+    first = np.ones(len(parts), bool)
+    first[1:] = parts[1:] != parts[:-1]
+    heads = sets[first][np.cumsum(first) - 1]
+    others = heads != sets
+    pairs, at = np.unique(join_hashes(heads[others], sets[others]), return_index=True)
+    return (np.concatenate([parts[first], pairs, pairs]),
+            np.concatenate([sets[first], heads[others][at], sets[others][at]]))
+
+
+def _dealt_sets(n: int, percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        deal = Parts(percent)
+        for batch in batches:
+            dealt = {}
             for grams in shingle_sets(batch["text"], n):
                 key = set_key(grams)
-                fresh = len(grams) and key not in seen  # equal sets in a batch give their parts once
-                seen.add(key)
-                sizes.append(len(grams))
-                sets.append(key)
-                keys.append(parts.keys(grams) if fresh else grams[:0])
-            ends = np.cumsum([0, *map(len, keys)])
-            flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row_key"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(sets, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["row_key", "doc_id", "n_shingles", "set_key", "parts"])
+                if len(grams) and key not in dealt:
+                    dealt[key] = deal.keys(grams)
+            keys = np.repeat(np.array(list(dealt), np.uint64), [len(p) for p in dealt.values()])
+            parts, sets = linked_in_batch(np.concatenate([keys[:0], *dealt.values()]), keys)
+            for i in range(0, len(parts), SENT_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(x[i:i + SENT_ROWS].view(np.int64)) for x in (parts, sets)],
+                                                 ["part", "set_key"])
     return run
 
 
@@ -156,15 +178,16 @@ def _linked(n: int, percent: int) -> Callable:
     return run
 
 
-def _blocks(described: DataFrame) -> DataFrame:
+def _blocks(described: DataFrame, dealt: DataFrame) -> DataFrame:
     """``(row_key, set_key, job)``: one row of each set that has candidates,
-    for each task that compares it."""
+    for each task that compares it.
+
+    ``dealt`` holds a part at most once for each batch of texts, so the window
+    of a part stays small however many sets have it.
+    """
     spark = described.sparkSession
-    rows = described.select("set_key", F.explode("parts").alias("part"))
-    shared = rows.groupBy("part").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a <> b")
-    shared = publish(shared.select("part", "a"), new_path(spark, "similar-parts"))
-    few = shared.count() <= BROADCAST_ROWS
-    block = components(rows.join(F.broadcast(shared) if few else shared, "part").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct())
+    least = F.first("set_key").over(Window.partitionBy("part").orderBy("set_key"))
+    block = components(dealt.select(least.alias("a"), F.col("set_key").alias("b")).where("a <> b").distinct())
     block = block.unionAll(block.select(F.col("root").alias("node"), "root").distinct())
     sets = described.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("size"))
     members = publish(sets.join(block.withColumnRenamed("node", "set_key"), "set_key"), new_path(spark, "similar-members"))
@@ -191,10 +214,10 @@ def similar_groups(docs: DataFrame, n: int, percent: int, doc_id: str = "doc_id"
     spark = docs.sparkSession
     rows = docs.select(F.xxhash64(F.col(doc_id), text_of(text)).alias("row_key"), F.col(doc_id).alias("doc_id"),
                        text_of(text).alias("text"))
-    kind = (f"row_key long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long, "
-            "parts array<long>")
-    described = publish(rows.mapInArrow(_described(n, percent), kind), new_path(spark, "similar-sets"))
-    jobs = publish(_blocks(described.where("n_shingles > 0")), new_path(spark, "similar-jobs"))
+    kind = f"row_key long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long"
+    described = publish(rows.mapInArrow(_described(n), kind), new_path(spark, "similar-sets"))
+    dealt = rows.select("text").mapInArrow(_dealt_sets(n, percent), "part long, set_key long")
+    jobs = publish(_blocks(described.where("n_shingles > 0"), dealt), new_path(spark, "similar-jobs"))
     few = jobs.count() <= BROADCAST_ROWS
     texts = rows.select("row_key", "text").join(F.broadcast(jobs) if few else jobs, "row_key")
     found = components(texts.groupBy("job").applyInArrow(_linked(n, percent), "a long, b long"))

@@ -77,6 +77,28 @@ def test_shared_parts_cover_all_similar_pairs():
                 assert np.isin(parts.keys(grams), parts.keys(other)).any(), (percent, size)
 
 
+def test_sets_that_share_a_part_stay_linked():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    parts, sets = rng.integers(0, 40, 90).astype(np.uint64), np.sort(rng.integers(0, 50, 90)).astype(np.uint64)
+
+    def joined(parts, sets):
+        groups = {s: {s} for s in sets}
+        first = {}
+        for p, s in zip(parts, sets):
+            a, b = groups[first.setdefault(p, s)], groups[s]
+            if a is not b:
+                a |= b
+                groups.update(dict.fromkeys(b, a))
+        return {frozenset(g) for g in groups.values()}
+
+    fewer = similar_texts.linked_in_batch(parts, sets)
+    assert joined(*fewer) == joined(parts, sets)
+    whole = similar_texts.linked_in_batch(parts[:0], sets[:0])
+    assert len(whole[0]) == len(whole[1]) == 0
+
+
 def test_no_rows_and_no_similar_rows(spark):
     docs = corpus(spark, [None, "", "alone here"])
     assert similar_texts.similar_documents(docs.where("false"), 3, 90).count() == 0
