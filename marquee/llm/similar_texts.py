@@ -34,7 +34,7 @@ from marquee.sources.storage import new_path, publish
 SMALL_SET = 30
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 1_000_000
-SENT_ROWS = 1 << 18
+HELD_PARTS = 500_000
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -119,19 +119,26 @@ def linked_in_batch(parts: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _dealt_sets(n: int, percent: int) -> Callable:
+    deal = Parts(percent)
+
+    def rows(dealt: dict[int, np.ndarray]) -> pa.RecordBatch:
+        keys = np.repeat(np.array(list(dealt), np.uint64), [len(p) for p in dealt.values()])
+        parts, sets = linked_in_batch(np.concatenate([keys[:0], *dealt.values()]), keys)
+        return pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(sets.view(np.int64))],
+                                          ["part", "set_key"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        deal = Parts(percent)
         for batch in batches:
-            dealt = {}
+            dealt, held = {}, 0
             for grams in shingle_sets(batch["text"], n):
                 key = set_key(grams)
                 if len(grams) and key not in dealt:
                     dealt[key] = deal.keys(grams)
-            keys = np.repeat(np.array(list(dealt), np.uint64), [len(p) for p in dealt.values()])
-            parts, sets = linked_in_batch(np.concatenate([keys[:0], *dealt.values()]), keys)
-            for i in range(0, len(parts), SENT_ROWS):
-                yield pa.RecordBatch.from_arrays([pa.array(x[i:i + SENT_ROWS].view(np.int64)) for x in (parts, sets)],
-                                                 ["part", "set_key"])
+                    held += len(dealt[key])
+                if held > HELD_PARTS:
+                    yield rows(dealt)
+                    dealt, held = {}, 0
+            yield rows(dealt)
     return run
 
 
@@ -182,7 +189,7 @@ def _blocks(described: DataFrame, dealt: DataFrame) -> DataFrame:
     """``(row_key, set_key, job)``: one row of each set that has candidates,
     for each task that compares it.
 
-    ``dealt`` holds a part at most once for each batch of texts, so the window
+    ``dealt`` holds a part at most once for each batch of sets, so the window
     of a part stays small however many sets have it.
     """
     spark = described.sparkSession

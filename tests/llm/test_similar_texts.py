@@ -48,6 +48,7 @@ def case():
 def test_groups_match_brute_force(spark, monkeypatch, n, percent, block, few):
     monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", block)
     monkeypatch.setattr(similar_texts, "BROADCAST_ROWS", few)
+    monkeypatch.setattr(similar_texts, "HELD_PARTS", block // 10)
     texts = case()
     docs = corpus(spark, texts, extra=True).repartition(4)
     sizes, roots = brute_force(texts, n, percent)
