@@ -5,10 +5,13 @@ matrix with its transpose.  It is sparse, and it is computed in blocks that
 are known to hold every pair that can reach the threshold:
 
 1. Documents with equal sets are one row of the matrix.
-2. Two sets of limited size that are similar enough differ in few n-grams.
-   Dealt into more parts than that, at least one part is equal.  So each row
-   gives a hash of each of its parts, and rows that share one are candidates.
-   Rows joined by candidates, directly or not, form a block.
+2. Two sets that are similar enough share many of their first n-grams in hash
+   order.  So each row gives that part of its n-grams, and keeps those that
+   another row gives too.  Of these it leaves out the most frequent, as many
+   as still leave every similar pair one n-gram in common.  Rows that share
+   one are candidates; rows joined by candidates, directly or not, form a
+   block.  A passage that many documents quote joins none of them, unless it
+   is about half of their text.
 3. Within each block the overlap counts are added up n-gram by n-gram, pairs
    below the bound that their sizes set are discarded, and of the rest only
    links that join something new leave the task.
@@ -28,13 +31,13 @@ from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_of
 from marquee.llm.components import components
-from marquee.llm.tokens import STEP, join_hashes, mix, window_hashes, word_hashes
+from marquee.llm.tokens import mix, window_hashes, word_hashes
 from marquee.sources.storage import new_path, publish
 
-SMALL_SET = 30
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 1_000_000
-HELD_PARTS = 500_000
+HELD_GRAMS = 500_000
+EXTRA_PERCENT = 30
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -53,44 +56,19 @@ def set_key(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0])
 
 
-class Parts:
-    """How sets are dealt into parts, by size, for a threshold in percent."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.tops = [1]
-        while self.tops[-1] < 1 << 40:
-            top = self.tops[-1]
-            self.tops.append(max(top + 1, top * 100 // percent, top * 13 // 10))
-
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """Two similar sets that aren't equal share one of these at least.
-
-        A set is dealt with those of its size class, and with the next class
-        if a similar set can be in it.  Small sets give their first n-grams
-        in hash order instead, as many as they may miss and one more.
-        """
-        size = len(grams)
-        own = int(np.searchsorted(self.tops, size))
-        classes = [own] + [own + 1] * (size * 100 // self.percent > self.tops[own])
-        return np.concatenate([self._dealt(grams, c) for c in classes])
-
-    def _dealt(self, grams: np.ndarray, c: int) -> np.ndarray:
-        salt = np.uint64(c * int(STEP) % 2**64)
-        if self.tops[c] <= SMALL_SET:
-            missing = len(grams) - -(-len(grams) * self.percent // 100)
-            return mix(grams[:missing + 1] + salt)
-        differ = 2 * self.tops[c] * (100 - self.percent) // (100 + self.percent)
-        spare = 4 + differ * (100 - self.percent) // 160
-        parts = differ + 1 + spare
-        part = ((mix(grams + salt) >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        names, starts = np.unique(part[order], return_index=True)
-        sums = np.add.reduceat(mix(grams)[order], starts)
-        if parts - len(names) > spare:  # else one of the equal parts isn't empty
-            empty = np.setdiff1d(np.arange(parts), names)
-            names, sums = np.concatenate([names, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-        return join_hashes(sums, mix(names.astype(np.uint64) + salt))
+def least_overlap(size: int, percent: int) -> int:
+    """N-grams that a set shares with any similar one, at least."""
+    return -(-size * percent // 100)
+
+
+def sampled(size: int, percent: int) -> tuple[int, int]:
+    """How many of its first n-grams a set gives, and how many of the shared
+    ones it can spare: two similar sets have more than that in common."""
+    def extra(n: int) -> int:
+        return max(1, min(least_overlap(n, percent), n * EXTRA_PERCENT // 100))
+
+    least = least_overlap(size, percent)
+    return size - least + extra(size), extra(least) - 1
 
 
 def _described(n: int) -> Callable:
@@ -104,74 +82,88 @@ def _described(n: int) -> Callable:
     return run
 
 
-def linked_in_batch(parts: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each part with the first set that has it.  The other sets that have it
-    are linked to that one by a part of their own, once for each two sets."""
-    order = np.argsort(parts, kind="stable")
-    parts, sets = parts[order], sets[order]
-    first = np.ones(len(parts), bool)
-    first[1:] = parts[1:] != parts[:-1]
-    heads = sets[first][np.cumsum(first) - 1]
-    others = heads != sets
-    pairs, at = np.unique(join_hashes(heads[others], sets[others]), return_index=True)
-    return (np.concatenate([parts[first], pairs, pairs]),
-            np.concatenate([sets[first], heads[others][at], sets[others][at]]))
+def dealt_grams(grams: np.ndarray, sets: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
+    """Rows that meet at ``deal`` with those of other batches.
 
+    An n-gram of one set is dealt by itself.  One that several sets of the
+    batch have is known to be shared: its rows are dealt apart from those of
+    other batches, so that a frequent n-gram spreads, and one more row without
+    a set tells the other batches.
+    """
+    names, at, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    several = counts[at] > 1
+    apart = mix(np.unique(sets)).sum(dtype=np.uint64)
+    told = names[counts > 1]
+    none = np.zeros(len(told), np.uint64)
+    deal = np.concatenate([np.where(several, mix(grams + apart), grams), told])
+    without = np.arange(len(deal)) >= len(grams)
+    columns = [pa.array(deal.view(np.int64)),
+               pa.array(np.concatenate([sets, none]).view(np.int64), mask=without),
+               pa.array(np.concatenate([grams, none]).view(np.int64), mask=np.concatenate([~several, none == 0])),
+               pa.array(np.concatenate([spare, none.astype(np.int32)]))]
+    return pa.RecordBatch.from_arrays(columns, ["deal", "set_key", "gram", "spare"])
 
-def _dealt_sets(n: int, percent: int) -> Callable:
-    deal = Parts(percent)
 
-    def rows(dealt: dict[int, np.ndarray]) -> pa.RecordBatch:
-        keys = np.repeat(np.array(list(dealt), np.uint64), [len(p) for p in dealt.values()])
-        parts, sets = linked_in_batch(np.concatenate([keys[:0], *dealt.values()]), keys)
-        return pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(sets.view(np.int64))],
-                                          ["part", "set_key"])
+def _dealt_sets(n: int, percent: int) -> Callable:
+    def rows(held: dict[int, tuple[np.ndarray, int]]) -> pa.RecordBatch:
+        grams = [g for g, _ in held.values()]
+        lens = [len(g) for g in grams]
+        return dealt_grams(np.concatenate([np.zeros(0, np.uint64), *grams]), np.repeat(np.array(list(held), np.uint64), lens),
+                           np.repeat(np.array([s for _, s in held.values()], np.int32), lens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = {}, 0
         for batch in batches:
-            dealt, held = {}, 0
             for grams in shingle_sets(batch["text"], n):
                 key = set_key(grams)
-                if len(grams) and key not in dealt:
-                    dealt[key] = deal.keys(grams)
-                    held += len(dealt[key])
-                if held > HELD_PARTS:
-                    yield rows(dealt)
-                    dealt, held = {}, 0
-            yield rows(dealt)
+                if len(grams) and key not in held:
+                    first, spare = sampled(len(grams), percent)
+                    held[key] = grams[:first].copy(), spare
+                    count += first
+                if count > HELD_GRAMS:
+                    yield rows(held)
+                    held, count = {}, 0
+        yield rows(held)
     return run
 
 
 def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sets, without those that link what is linked already."""
+    """Pairs of similar sets that join all that are linked, directly or not.
+
+    Each set is compared with those that nothing has reached yet.  The columns
+    of the matrix are made anew whenever half of their sets have been reached,
+    so a large group of copies costs little more than reading it.
+    """
     sizes = np.array([len(s) for s in sets], np.int64)
     rows = np.repeat(np.arange(len(sets)), sizes)
     _, grams, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[grams] > 1
     rows, grams = rows[shared], grams[shared]
-    order = np.argsort(grams, kind="stable")
-    members, ends = rows[order], np.cumsum(np.bincount(grams, minlength=len(counts)))
-    starts = ends - np.bincount(grams, minlength=len(counts))
     places = np.searchsorted(rows, np.arange(len(sets) + 1))
-    group = np.arange(len(sets))
-    for i in range(len(sets)):
-        own = grams[places[i]:places[i + 1]]
-        lens = ends[own] - starts[own]
-        if not len(own):
+    unreached, left, listed = np.ones(len(sets), bool), len(sets), 2 * len(sets) + 1
+    for start in range(len(sets)):
+        if not unreached[start]:
             continue
-        at = np.repeat(starts[own] - (np.cumsum(lens) - lens), lens) + np.arange(lens.sum())
-        near, overlap = members[at], None
-        if len(near) < 4 * len(sets):
-            near, overlap = np.unique(near, return_counts=True)
-        else:
-            overlap = np.bincount(near, minlength=len(sets))
-            near = np.flatnonzero(overlap)
-            overlap = overlap[near]
-        near = near[(100 * overlap >= percent * (sizes[i] + sizes[near] - overlap)) & (near > i)]
-        for other in near[np.unique(group[near], return_index=True)[1]]:
-            if group[other] != group[i]:
-                yield i, int(other)
-                group[group == group[other]] = group[i]
+        unreached[start] = False
+        left -= 1
+        reached = [start]
+        while reached and left:
+            i = reached.pop()
+            if 2 * left < listed:
+                listed = left
+                some = unreached[rows]
+                members = rows[some][np.argsort(grams[some], kind="stable")]
+                ends = np.cumsum(np.bincount(grams[some], minlength=len(counts)))
+            own = grams[places[i]:places[i + 1]]
+            begins = np.where(own > 0, ends[own - 1], 0)
+            lens = ends[own] - begins
+            near = members[np.repeat(begins - (np.cumsum(lens) - lens), lens) + np.arange(lens.sum())]
+            near, overlap = np.unique(near[unreached[near]], return_counts=True)
+            near = near[100 * overlap >= percent * (sizes[i] + sizes[near] - overlap)]
+            unreached[near] = False
+            left -= len(near)
+            reached.extend(near.tolist())
+            yield from ((i, other) for other in near.tolist())
 
 
 def _linked(n: int, percent: int) -> Callable:
@@ -185,16 +177,29 @@ def _linked(n: int, percent: int) -> Callable:
     return run
 
 
+def _candidates(dealt: DataFrame) -> DataFrame:
+    """``(a, b)``: sets that share one of their rarer sampled n-grams, each
+    with the least such set."""
+    spark = dealt.sparkSession
+    here, own = Window.partitionBy("deal"), Window.partitionBy("set_key")
+    several = (F.min("set_key").over(here) != F.max("set_key").over(here)) | F.max(F.col("set_key").isNull()).over(here)
+    shared = dealt.withColumn("several", several | F.col("gram").isNotNull()).where("several and set_key is not null")
+    shared = shared.select("set_key", F.coalesce("gram", "deal").alias("gram"), "spare").distinct()
+    shared = shared.withColumn("n", F.count("*").over(own)).where("n > spare").drop("n")
+    shared = publish(shared, new_path(spark, "similar-shared"))
+    uses = shared.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1")
+    rank = F.row_number().over(own.orderBy(F.desc("uses"), "gram"))
+    rare = shared.join(uses, "gram").withColumn("rank", rank).where("rank > spare").select("set_key", "gram")
+    rare = publish(rare, new_path(spark, "similar-rare"))
+    least = rare.groupBy("gram").agg(F.min("set_key").alias("a"))
+    return rare.join(least, "gram").select("a", F.col("set_key").alias("b")).where("a <> b").distinct()
+
+
 def _blocks(described: DataFrame, dealt: DataFrame) -> DataFrame:
     """``(row_key, set_key, job)``: one row of each set that has candidates,
-    for each task that compares it.
-
-    ``dealt`` holds a part at most once for each batch of sets, so the window
-    of a part stays small however many sets have it.
-    """
+    for each task that compares it."""
     spark = described.sparkSession
-    least = F.first("set_key").over(Window.partitionBy("part").orderBy("set_key"))
-    block = components(dealt.select(least.alias("a"), F.col("set_key").alias("b")).where("a <> b").distinct())
+    block = components(_candidates(dealt))
     block = block.unionAll(block.select(F.col("root").alias("node"), "root").distinct())
     sets = described.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("size"))
     members = publish(sets.join(block.withColumnRenamed("node", "set_key"), "set_key"), new_path(spark, "similar-members"))
@@ -223,7 +228,7 @@ def similar_groups(docs: DataFrame, n: int, percent: int, doc_id: str = "doc_id"
                        text_of(text).alias("text"))
     kind = f"row_key long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long"
     described = publish(rows.mapInArrow(_described(n), kind), new_path(spark, "similar-sets"))
-    dealt = rows.select("text").mapInArrow(_dealt_sets(n, percent), "part long, set_key long")
+    dealt = rows.select("text").mapInArrow(_dealt_sets(n, percent), "deal long, set_key long, gram long, spare int")
     jobs = publish(_blocks(described.where("n_shingles > 0"), dealt), new_path(spark, "similar-jobs"))
     few = jobs.count() <= BROADCAST_ROWS
     texts = rows.select("row_key", "text").join(F.broadcast(jobs) if few else jobs, "row_key")

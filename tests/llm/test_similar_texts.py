@@ -48,7 +48,7 @@ def case():
 def test_groups_match_brute_force(spark, monkeypatch, n, percent, block, few):
     monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", block)
     monkeypatch.setattr(similar_texts, "BROADCAST_ROWS", few)
-    monkeypatch.setattr(similar_texts, "HELD_PARTS", block // 10)
+    monkeypatch.setattr(similar_texts, "HELD_GRAMS", block // 10)
     texts = case()
     docs = corpus(spark, texts, extra=True).repartition(4)
     sizes, roots = brute_force(texts, n, percent)
@@ -61,43 +61,43 @@ def test_groups_match_brute_force(spark, monkeypatch, n, percent, block, few):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(roots))
 
 
-def test_shared_parts_cover_all_similar_pairs():
-    """Sets at the threshold share a key, at every size."""
+def test_similar_sets_share_more_than_they_spare():
+    """Sets at the threshold, at every size: what both give in common is more
+    than either leaves out."""
     import numpy as np
 
     rng = np.random.default_rng(3)
     for percent in (80, 90):
-        parts = similar_texts.Parts(percent)
-        for size in [*range(2, 130), 400, 1000]:
+        for size in [*range(1, 130), 400, 1000]:
             grams = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
             drop = size - -(-size * percent // 100)
             subset = np.delete(grams, rng.choice(size, drop, replace=False))
             swap = int(size * (100 - percent) / (100 + percent))
             changed = np.unique(np.concatenate([grams[swap:], rng.integers(0, 2**64, swap, dtype=np.uint64)]))
-            for other in (subset, changed):
-                assert np.isin(parts.keys(grams), parts.keys(other)).any(), (percent, size)
+            for other in (grams, subset, grams[drop:], grams[:size - drop], changed):
+                (given, spare), (others, spared) = (similar_texts.sampled(len(s), percent) for s in (grams, other))
+                assert given <= size
+                assert len(np.intersect1d(grams[:given], other[:others])) > max(spare, spared), (percent, size)
 
 
-def test_sets_that_share_a_part_stay_linked():
+def test_n_grams_of_several_sets_are_found_in_any_batches():
     import numpy as np
 
     rng = np.random.default_rng(5)
-    parts, sets = rng.integers(0, 40, 90).astype(np.uint64), np.sort(rng.integers(0, 50, 90)).astype(np.uint64)
-
-    def joined(parts, sets):
-        groups = {s: {s} for s in sets}
-        first = {}
-        for p, s in zip(parts, sets):
-            a, b = groups[first.setdefault(p, s)], groups[s]
-            if a is not b:
-                a |= b
-                groups.update(dict.fromkeys(b, a))
-        return {frozenset(g) for g in groups.values()}
-
-    fewer = similar_texts.linked_in_batch(parts, sets)
-    assert joined(*fewer) == joined(parts, sets)
-    whole = similar_texts.linked_in_batch(parts[:0], sets[:0])
-    assert len(whole[0]) == len(whole[1]) == 0
+    owners, rows = defaultdict(set), []
+    for _ in range(6):
+        pairs = np.unique(rng.integers(0, [150, 60], (40, 2)), axis=0).astype(np.uint64)
+        for gram, key in pairs.tolist():
+            owners[gram].add(key)
+        rows += similar_texts.dealt_grams(pairs[:, 0], pairs[:, 1], np.ones(len(pairs), np.int32)).to_pylist()
+    met = defaultdict(set)
+    for r in rows:
+        met[r["deal"]].add(r["set_key"])
+    shared = {(r["deal"] if r["gram"] is None else r["gram"], r["set_key"]) for r in rows
+              if r["set_key"] is not None and len(met[r["deal"]]) > 1}
+    assert shared == {(gram, key) for gram, keys in owners.items() if len(keys) > 1 for key in keys}
+    none = np.zeros(0, np.uint64)
+    assert similar_texts.dealt_grams(none, none, none.astype(np.int32)).num_rows == 0
 
 
 def test_no_rows_and_no_similar_rows(spark):
