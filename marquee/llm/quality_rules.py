@@ -56,9 +56,9 @@ def measured(docs: DataFrame, text: str = "text", host: str = "source") -> DataF
     hashed = base.select(
         *same, F.size("w").cast("long").alias("n_words"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.array_sort(windows).alias("s"))
+        F.sort_array(windows).alias("s"))
     repeated = F.filter("s", lambda x, j: (x["h"] == F.get("s", j - 1)["h"]) | (x["h"] == F.get("s", j + 1)["h"]))
-    found = hashed.select(*same, *counts, F.array_sort(F.transform(repeated, lambda x: x["i"])).alias("p"))
+    found = hashed.select(*same, *counts, F.sort_array(F.transform(repeated, lambda x: x["i"])).alias("p"))
     covered = F.aggregate(F.transform("p", lambda x, j: F.least(F.lit(3), F.coalesce(F.get("p", j + 1) - x, F.lit(3)))),
                           F.lit(0), lambda a, b: a + b)
     return found.select(*same, *counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
