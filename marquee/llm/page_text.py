@@ -1,11 +1,16 @@
 """Main text of web pages.
 
 Parser events are turned into lines, one for each block of text, with the
-number of tags met on the way.  What is marked as menu, advert, form, comment
-and the like is left out.  Articles have much text and few tags, so the ratio
-of the two is taken per line, smoothed over neighbouring lines with a Gaussian
-and split in two clusters.  Regions of the page whose text lies mostly in the
-upper cluster are content; all their lines are kept, short ones too.
+number of tags met on the way.  Articles have much text and few tags, so the
+ratio of text outside links to tags is taken per line, smoothed over
+neighbouring lines with a Gaussian and split in two clusters, for the whole
+page.  Regions of the page whose text lies mostly in the upper cluster are
+content; all their lines are kept, short ones too.
+
+What the page says about its elements is evidence beside that.  If there is
+text in an article or main element, only that is taken.  An element marked as menu, advert, form,
+comment and the like is left out, unless it holds the article's heading or
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -13,45 +18,75 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements without article text.
+#: Elements without text to read.
 LEFT_OUT = frozenset("""head script style noscript template iframe object svg math canvas audio video map
-    nav footer aside form button select textarea input dialog menu""".split())
+    button select textarea input""".split())
+#: Elements that are seldom part of the article.
+ASIDE = frozenset("nav footer aside form dialog menu".split())
 #: Words in an element's class, id or role that mark it as something else than the article.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead header
     cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login search
     comment comments disqus respond replies reply discussion share sharing social related recommended
     widget toolbar pagination pager""".split())
+REMARKS = frozenset("comment comments disqus respond replies reply discussion".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr img""".split())
 SPACING = frozenset("br td th".split())
+BLOCKS = frozenset("article main div section table ul ol dl".split())
 SIGMA = 1.0
+#: How many times the text of article and main elements counts.
+HINT = 2.0
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    block: int  # the innermost element of BLOCKS
+    mark: int  # the innermost marked element
+    linked: int  # characters in links
+    heading: bool
+
+
+class Element(NamedTuple):
+    tag: str
+    out: bool
+    region: int
+    block: int
+    mark: int
+    linked: bool
 
 
 class PageLines(HTMLParser):
-    """Collects ``(text, tags, region)`` for each block of a page."""
+    """Collects a ``Line`` for each block of text of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[Line] = []
         self.articles: set[int] = set()
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, left out, region
+        self.outer: list[int] = [0]  # for each marked element, the one around it
+        self.beside: set[int] = set()  # those that stand beside an article, however much text they have
+        self.open: list[Element] = [Element("", False, 0, 0, 0, False)]
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.blocks = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
+            at = self.open[-1]
+            heading = any(x.tag == "h1" for x in self.open[-4:])
+            self.lines.append(Line(text, self.tags, at.region, at.block, at.mark, min(self.linked, len(text)), heading))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -61,21 +96,28 @@ class PageLines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        if tag == "body" or tag == "p" and self.open[-1][0] == "p":
-            self.open = [x for x in self.open if x[0] not in ("head", "p")]
-        _, out, region = self.open[-1]
+        if tag == "body" or tag == "p" and self.open[-1].tag == "p":
+            self.open = [x for x in self.open if x.tag not in ("head", "p")]
+        _, out, region, block, mark, linked = self.open[-1]
         given = {k: v or "" for k, v in attrs}
-        marks = set(re.findall(r"[a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()))
+        marks = set(re.findall(r"[a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower())) & MARKS
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
         inside = region in self.articles
-        marked = bool(marks & MARKS) and tag not in ("html", "body", "article", "main") or "comment" in marks
-        out = out or tag in LEFT_OUT or hidden or marked or tag == "header" and not inside
-        if not out and (tag in ("article", "main") or tag in ("div", "section", "table") and not inside):
+        out = out or tag in LEFT_OUT or hidden
+        if marks or tag in ASIDE or tag == "header" and not inside:
+            self.outer.append(mark)
+            mark = len(self.outer) - 1
+            if marks & REMARKS or tag in ("nav", "footer", "aside"):
+                self.beside.add(mark)
+        if tag in BLOCKS:
+            self.blocks += 1
+            block = self.blocks
+        if tag in ("article", "main") or tag in ("div", "section", "table") and not inside:
             self.regions += 1
             region = self.regions
             if tag in ("article", "main"):
                 self.articles.add(region)
-        self.open.append((tag, out, region))
+        self.open.append(Element(tag, out, region, block, mark, linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -84,15 +126,16 @@ class PageLines(HTMLParser):
         elif tag not in INLINE:
             self.end_line()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
-            if self.open[i][0] not in INLINE and tag in INLINE:
+            if self.open[i].tag not in INLINE and tag in INLINE:
                 break  # an inline end tag doesn't close blocks
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if not self.open[-1].out:
             self.text.append(data)
+            self.linked += len(data.strip()) * self.open[-1].linked
 
 
 def upper_cluster(ratios: np.ndarray) -> tuple[np.ndarray, float]:
@@ -113,23 +156,60 @@ def upper_cluster(ratios: np.ndarray) -> tuple[np.ndarray, float]:
     return smooth >= cut, cut
 
 
+def believed_marks(page: PageLines, prose: np.ndarray, heading: int | None) -> np.ndarray:
+    """Which marked elements are to be left out, by number.  Those around the
+    heading are not, nor those with more than twice the prose that stands
+    outside of marked elements, unless they are comments, footers or the like."""
+    outer, mark = page.outer, np.array([x.mark for x in page.lines])
+    own = np.bincount(mark, prose, minlength=len(outer))
+    held = own.copy()
+    for m in range(len(outer) - 1, 0, -1):
+        held[outer[m]] += held[m]
+    believed = np.ones(len(outer), bool)
+    believed[0], free = False, own[0]
+    m = page.lines[heading].mark if heading is not None else 0
+    while m:
+        believed[m] = False
+        free += own[m]
+        m = outer[m]
+    for m in np.argsort(-held, kind="stable"):  # outer elements come before those in them
+        if believed[m] and not believed[outer[m]] and m not in page.beside and held[m] > 2 * free:
+            believed[m] = False
+            free += own[m]
+    for m in range(1, len(outer)):
+        believed[m] |= believed[outer[m]]
+    return believed
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line feeds."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[2] in page.articles] or page.lines
+    lines = page.lines
     if not lines:
         return ""
-    sizes = np.array([len(t) for t, _, _ in lines])
-    tags = np.maximum([n for _, n, _ in lines], 1)
-    high, cut = upper_cluster(sizes / tags)
-    regions = np.array([r for _, _, r in lines])
-    total, content = np.bincount(regions, sizes), np.bincount(regions, sizes * high)
-    chosen = (2 * content >= np.maximum(total, 1)) & (total >= cut * np.bincount(regions, tags))
-    chosen[[content.argmax(), *page.articles & set(regions.tolist())]] = True
-    return "\n".join(t for t, _, r in lines if chosen[r])
+    sizes, linked = np.array([len(x.text) for x in lines]), np.array([x.linked for x in lines])
+    regions = np.array([x.region for x in lines])
+    hinted = np.array([x.region in page.articles for x in lines])
+    tags = np.maximum([x.tags for x in lines], 1)
+    weight = (sizes - linked) * np.where(hinted, HINT, 1)
+    high, cut = upper_cluster(weight / tags)
+    headings = [i for i, x in enumerate(lines) if x.heading]
+    heading = next((i for i in headings if hinted[i]), headings[-1] if headings else None)
+    left = ~believed_marks(page, weight * high, heading)[[x.mark for x in lines]]
+    if not left.any():
+        left[:] = True
+    if (left & hinted).any():
+        left &= hinted
+    total, content = np.bincount(regions, weight * left), np.bincount(regions, weight * high * left)
+    chosen = (2 * content >= np.maximum(total, 1)) & (total >= cut * np.bincount(regions, tags * left))
+    chosen[content.argmax()] = True
+    keep = chosen[regions] & left
+    if heading is not None:
+        keep[heading] = True
+    return "\n".join(x.text for x, k in zip(lines, keep) if k)
 
 
 def page_texts(pages: DataFrame, html: str = "html", carry: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -20,6 +20,18 @@ def test_pages_without_an_article_element():
     assert main_text(f"<body>{menu}{body}{menu}</body>") == f"Head\n{PROSE}\n{PROSE}\nShort.\n{PROSE}"
 
 
+def test_marks_on_elements_that_hold_the_article_or_its_heading():
+    story = f"<p>{PROSE}</p><p>Short.</p><p>{PROSE}</p>"
+    side = f'<div class="sidebar"><p>{PROSE}</p></div>'
+    text = f"{PROSE}\nShort.\n{PROSE}"
+    assert main_text(f'<body><div class="content has-sidebar">{story}</div>{side}</body>') == text
+    assert main_text(f'<body><form id="search"><div><h1>Head</h1>{story}</div>{side}</form></body>') == f"Head\n{text}"
+    head = '<header class="entry-header"><h1>Head</h1></header>'
+    assert main_text(f"<body><article>{head}{story}</article>{side}</body>") == f"Head\n{text}"
+    remarks = f'<div class="comments">{"<p>" + PROSE + "</p>"}</div>' * 9
+    assert main_text(f"<body><div><h1>Head</h1>{story}</div>{remarks}</body>") == f"Head\n{text}"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep"
     html = [None, "", " ", "plain text", "<p>", "<script>x", "<p>a<p>b", deep, "<p>" + "word " * 200000, "<![x", "</p></b>x"]
