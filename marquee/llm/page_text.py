@@ -5,10 +5,10 @@ number of tags met on the way.  Articles have much text and few tags, so the
 ratio of text outside links to tags is taken per line, smoothed over
 neighbouring lines with a Gaussian and split in two clusters, for the whole
 page.  Regions of the page whose text lies mostly in the upper cluster are
-content; all their lines are kept, short ones too.
+content; all their lines are kept, short ones too, but no lists of links.
 
-What the page says about its elements is evidence beside that.  If there is
-text in an article or main element, only that is taken.  An element marked as menu, advert, form,
+What the page says about its elements is evidence beside that.  Text in an
+article or main element counts more.  An element marked as menu, advert, form,
 comment and the like is left out, unless it holds the article's heading or
 most of the page's text.
 """
@@ -191,7 +191,7 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes, linked = np.array([len(x.text) for x in lines]), np.array([x.linked for x in lines])
-    regions = np.array([x.region for x in lines])
+    regions, blocks = np.array([x.region for x in lines]), np.array([x.block for x in lines])
     hinted = np.array([x.region in page.articles for x in lines])
     tags = np.maximum([x.tags for x in lines], 1)
     weight = (sizes - linked) * np.where(hinted, HINT, 1)
@@ -199,10 +199,9 @@ def main_text(html: str | None) -> str:
     headings = [i for i, x in enumerate(lines) if x.heading]
     heading = next((i for i in headings if hinted[i]), headings[-1] if headings else None)
     left = ~believed_marks(page, weight * high, heading)[[x.mark for x in lines]]
+    left &= (2 * np.bincount(blocks, linked) <= np.bincount(blocks, sizes))[blocks]
     if not left.any():
         left[:] = True
-    if (left & hinted).any():
-        left &= hinted
     total, content = np.bincount(regions, weight * left), np.bincount(regions, weight * high * left)
     chosen = (2 * content >= np.maximum(total, 1)) & (total >= cut * np.bincount(regions, tags * left))
     chosen[content.argmax()] = True

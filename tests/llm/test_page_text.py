@@ -32,6 +32,15 @@ def test_marks_on_elements_that_hold_the_article_or_its_heading():
     assert main_text(f"<body><div><h1>Head</h1>{story}</div>{remarks}</body>") == f"Head\n{text}"
 
 
+def test_article_elements_are_a_hint_only():
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Other story {i}</a></li>' for i in range(9)) + "</ul>"
+    story = f"<h1>Head</h1><p>{PROSE}</p><p>Short.</p><p>{PROSE}</p>"
+    text = f"Head\n{PROSE}\nShort.\n{PROSE}"
+    assert main_text(f"<body><article>{story}{links}</article></body>") == text
+    teaser = '<article><h3><a href="/x">Next</a></h3><p>More.</p></article>'
+    assert main_text(f"<body><div>{story}</div>{teaser}</body>") == text
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep"
     html = [None, "", " ", "plain text", "<p>", "<script>x", "<p>a<p>b", deep, "<p>" + "word " * 200000, "<![x", "</p></b>x"]
