@@ -1,41 +1,48 @@
 """Score texts with a language model trained on the corpus.
 
-The model is a probabilistic suffix tree over the bytes of words, a space on
-either side.  A state is the end of what was read so far, up to seven bytes and
-not beyond the word's start.  A longer state is kept only where the next byte
-is distributed differently enough from what its own ending predicts.  Each
-state's distribution is smoothed with that of its longest kept ending, so
-every text has a probability, with words never seen too.
-
-Words that the corpus holds are symbols of their own as well: a word's count is
-smoothed with the tree's probability for spelling it, which a new word gets
-alone.  A word's probability doesn't depend on the words around it.  It is
-computed once per distinct word of the corpus, and documents add up their words': the
-most frequent ones from a table of bounded size that all tasks hold, the rest
-by a join.
+The model is a probabilistic suffix tree over the bytes of words.  A state is
+the end of what was read so far, not beyond the word's start.  A longer state
+is kept only where the next byte is distributed differently
+enough from what its own ending predicts, and its distribution is smoothed
+with that of its longest kept ending.  A single word's count is smoothed with
+the chance of its spelling, which a new word gets alone; so every text has a
+probability.  It doesn't depend on the words around a word.
+
+States and the symbols listed in them are rows of Spark tables, of any number.
+A sequence's logarithm is a sum over its runs of symbols: each run adds what it
+gains as a listed symbol after its context, and what is left to shorter
+contexts where it is a context itself.  The most frequent runs are looked up
+in a table of bounded size that all tasks hold, the others by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from marquee.llm.columns import text_of
-from marquee.llm.tokens import word_hashes
+from marquee.llm.tokens import join_hashes, text_bytes, word_hashes
 from marquee.sources.storage import new_path, publish
 
-DEPTH = 7
+#: Longest contexts, in words and in bytes of a word.
+WORDS_BACK = 0
+BYTES_BACK = 7
 FOLDS = 10
-#: A next byte is listed in a state if it makes up this share of all bytes; so a depth has 1 / SHARE entries at most.
-SHARE = 5e-6
+#: Fewest occurrences of a context that is tested for divergence.
+MIN_COUNT = 8
 MIN_GAIN = 10.0
 SHARED_WORDS = 400_000
 FLUSH = 300_000
+RUNS = 4_000_000
+PART = 1000
+SIEVE_BITS = 27
 END = b""
 
 
@@ -65,77 +72,160 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-def byte_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the words and of the space after each: the byte, with
-    the bytes before it, back to the word's start, above it.  And the number
-    of its word."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    at = np.arange(1, len(data)) if words else np.zeros(0, np.int64)
-    since = at - np.maximum.accumulate(np.where(data == 32, np.arange(len(data)), 0))[at - 1]
-    grams = data[at].astype(np.uint64)
-    for k in range(1, DEPTH + 1):
-        near = since >= k
-        grams[near] |= data[at[near] - k].astype(np.uint64) << np.uint64(8 * k)
-    return grams, np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+def word_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words of all texts as numbers, 0 after each text, and places in the text."""
+    return _line(*word_hashes(texts), 0)
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams, word = byte_grams(batch["word"].to_pylist())
-        names, place = np.unique(grams, return_inverse=True)
-        sums = np.bincount(place, batch["n"].to_numpy()[word], minlength=len(names))
-        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(sums.astype(np.int64))], ["gram", "n"])
-
-
-def _mask(size: int) -> np.uint64:
-    return np.uint64((1 << 8 * size) - 1)
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
-
-
-class SuffixTree:
-    """For each depth: states, what each leaves to its ending, and listed next bytes."""
-
-    def __init__(self, first: np.ndarray):
-        self.first = np.log((first + 0.5) / (first.sum() + 128))
-        self.states: list[tuple] = [()]
-
-    def grow(self, grams: np.ndarray, counts: np.ndarray, states: np.ndarray, totals: np.ndarray, kinds: np.ndarray) -> None:
-        """Add the states of the next depth that pass the divergence test."""
-        order = np.argsort(states)
-        states, totals, kinds = states[order], totals[order], kinds[order]
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        own = np.searchsorted(states, grams >> np.uint64(8))
-        rest = totals - np.bincount(own, counts, minlength=len(states)) + kinds
-        before = self.log_probability(grams, len(self.states) - 1)
-        after = np.log((counts + rest[own] * np.exp(before)) / (totals + kinds)[own])
-        keep = np.bincount(own, counts * (after - before), minlength=len(states)) >= MIN_GAIN
-        self.states.append((states[keep], np.log(rest / (totals + kinds))[keep], grams[keep[own]], after[keep[own]]))
-
-    def log_probability(self, grams: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-        """Of each gram's last byte after the longest state that is kept."""
-        out, open_ = np.zeros(len(grams)), np.arange(len(grams))
-        for d in range(min(depth, len(self.states) - 1), 0, -1):
-            states, left, listed, log_p = self.states[d]
-            g = grams[open_]
-            state, known = _find(states, g >> np.uint64(8) & _mask(d))
-            known &= g >> np.uint64(8 * d) != 0
-            entry, found = _find(listed, g & _mask(d + 1))
-            found &= known
-            out[open_[found]] += log_p[entry[found]]
-            out[open_[known & ~found]] += left[state[known & ~found]]
-            open_ = open_[~found]
-        out[open_] += self.first[(grams[open_] & np.uint64(255)).astype(np.int64)]
-        return out
+def byte_line(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all words, a space after each word, and places in the word."""
+    data, bounds = text_bytes(words.cast(pa.string()))
+    return _line(data.astype(np.uint64), bounds, 32)
+
+
+def _line(symbols: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(bounds) + 1
+    return (np.insert(symbols, bounds[1:], np.uint64(end)),
+            np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+
+
+def longer(context: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """Keys of runs from those without their last and without their first symbol."""
+    return join_hashes(context + np.uint64(1), ending)  # two zeros have another key than one
+
+
+def runs(line: np.ndarray, at: np.ndarray, back: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of 1 to ``back`` symbols: places that have one, the key of
+    the context, and that of the run without its first symbol.  The end of a
+    sequence stands before its start too."""
+    keys = line
+    for k in range(back):
+        context = np.concatenate([line[-1:], keys[:-1]])
+        where = np.flatnonzero(at >= k)
+        yield where, context[where], keys[where]
+        keys = longer(context, keys)
+
+
+def _long(x: np.ndarray) -> pa.Array:
+    return pa.array(np.ascontiguousarray(x).view(np.int64))
+
+
+def _in_sieve(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((1 << SIEVE_BITS) - 1)
+    return sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _sieve(table: DataFrame) -> np.ndarray:
+    """Bits of bounded number that are set for every key of the table, and for few
+    others while the table is small.  It only saves work."""
+    slot = F.col("key").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
+    bits = table.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
+    rows = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _run_counts(line_of: Callable, levels: range, sieve=None) -> Callable:
+    """Counts of runs, by the number of symbols in their context."""
+    def flushed(held: list) -> Iterator[pa.RecordBatch]:
+        for k in levels:
+            mine = [x[1:] for x in held if x[0] == k]
+            if not mine:
+                continue
+            context, ending, n = (np.concatenate(x) for x in zip(*mine))
+            order = np.argsort(context >> np.uint64(32) << np.uint64(32) | (ending ^ ending << np.uint64(32)) >> np.uint64(32))
+            context, ending, n = context[order], ending[order], n[order]
+            first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (ending[1:] != ending[:-1])]))
+            if len(context):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), k, np.int32)), _long(context[first]), _long(ending[first]),
+                     pa.array(np.add.reduceat(n, first))], ["level", "context", "ending", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, PART):
+                part = batch.slice(start, PART)
+                line, at = line_of(part["text"])
+                n = part["n"].to_numpy()[np.cumsum(at == 0) - 1]
+                for k, (where, context, ending) in enumerate(runs(line, at, levels[-1]), 1):
+                    if k in levels:
+                        if sieve:
+                            found = _in_sieve(sieve.value, context)
+                            where, context, ending = where[found], context[found], ending[found]
+                        held.append((k, context, ending, n[where]))
+                        size += len(where)
+                if size > RUNS:
+                    yield from flushed(held)
+                    held, size = [], 0
+        yield from flushed(held)
+    return run
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        keys = longer(*(b[c].to_numpy().view(np.uint64) for c in ("context", "ending")))
+        yield pa.RecordBatch.from_arrays([*b.columns, _long(keys)], [*b.schema.names, "key"])
+
+
+def count_runs(texts: DataFrame, line_of: Callable, levels: range, sieve=None) -> DataFrame:
+    """Runs that ``(text, n)`` has more than once."""
+    kind = "level int, context long, ending long, n long"
+    found = texts.mapInArrow(_run_counts(line_of, levels, sieve), kind).groupBy("level", "context", "ending").agg(F.sum("n").alias("n"))
+    return publish(found.where("n > 1").mapInArrow(_keyed, kind + ", key long"), new_path(texts.sparkSession, "model-runs"))
+
+
+def grow(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Test the contexts of ``found`` for divergence from what ``shorter``,
+    ``(key, n, log_p)`` of all runs with one symbol less, predicts.  Returns
+    the same of ``found``, and ``(key, uses, value)`` of the kept states.
+
+    Runs that occur once are not listed: each is one occurrence and one kind."""
+    states = found.groupBy("context").agg(F.sum("n").alias("listed"), F.count("*").alias("kinds"))
+    states = states.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").where(F.col("total") >= MIN_COUNT)
+    space = 2 * F.col("total") - F.col("listed") + F.col("kinds")
+    states = states.select("context", "total", "listed", space.alias("space"), F.log((space - F.col("listed")) / space).alias("left_over"))
+    before, after = F.col("before"), F.log((F.col("n") + (F.col("space") - F.col("listed")) * F.exp("before")) / F.col("space"))
+    tested = found.join(shorter.select(F.col("key").alias("ending"), F.col("log_p").alias("before")), "ending")
+    tested = publish(tested.join(states, "context", "left").withColumn("after", after), new_path(found.sparkSession, "model-tested"))
+    gain = F.sum(F.col("n") * (F.col("after") - before)) + F.max((F.col("total") - F.col("listed")) * F.col("left_over"))
+    kept = tested.where("total is not null").groupBy("context").agg(
+        gain.alias("gain"), F.max("left_over").alias("kept"), F.max("total").alias("uses")).where(F.col("gain") >= MIN_GAIN)
+    kept = publish(kept, new_path(found.sparkSession, "model-states"))
+    out = tested.join(kept.select("context", "kept"), "context", "left")
+    listed = out.where("kept is not null").select("key", F.col("n").alias("uses"), (F.col("after") - F.col("kept") - before).alias("value"))
+    return (out.select("key", "n", F.when(F.col("kept").isNull(), before).otherwise(F.col("after")).alias("log_p")),
+            listed.unionAll(kept.select(F.col("context").alias("key"), "uses", F.col("kept").alias("value"))))
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Decimal logarithm of each word's probability."""
-        grams, word = byte_grams(words)
-        return np.bincount(word, self.log_probability(grams), minlength=len(words)) / np.log(10)
+
+def _merged(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+    every = reduce(DataFrame.unionByName, [p if "n" in p.columns else p.withColumn("n", F.lit(None).cast("long")) for p in parts])
+    return publish(every.groupBy("key").agg(F.max("uses").alias("uses"), F.max("n").alias("n"), F.sum("value").alias("value")),
+                   new_path(spark, "model-values"))
+
+
+def train_spelling(words: DataFrame) -> DataFrame:
+    """Values of runs of bytes, fitted to ``(word, n)``."""
+    spark = words.sparkSession
+    words = words.where("n > 0").select(F.col("word").alias("text"), "n")
+
+    def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            line, at = byte_line(b["text"])
+            sums = np.bincount(line.astype(np.int64), b["n"].to_numpy()[np.cumsum(at == 0) - 1], minlength=256)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(sums.astype(np.int64))], ["key", "n"])
+
+    counts = dict(words.mapInArrow(bytes_of, "key long, n long").groupBy("key").agg(F.sum("n")).collect())
+    total = sum(counts.values())
+    single = [(i, counts.get(i, 0), float(np.log((counts.get(i, 0) + 0.5) / (total + 128)))) for i in range(256)]
+    shorter = spark.createDataFrame(single, "key long, n long, log_p double")
+    parts = [shorter.select("key", F.col("n").alias("uses"), F.col("log_p").alias("value"))]
+    found = count_runs(words, byte_line, range(1, BYTES_BACK + 1))
+    for k in range(1, BYTES_BACK + 1):
+        shorter, part = grow(found.where(F.col("level") == k), shorter)
+        parts.append(part)
+    return _merged(spark, parts)
 
 
 def smoothed(counts: np.ndarray, spelled: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
@@ -146,62 +236,68 @@ def smoothed(counts: np.ndarray, spelled: np.ndarray, tokens: int, distinct: int
     return (np.logaddexp(seen, np.log(max(distinct, 1)) + np.log(10) * spelled) - np.log(tokens + max(distinct, 1))) / np.log(10)
 
 
-def train(words: DataFrame) -> SuffixTree:
-    """Fit to ``(word, n)``.  Counting is done by Spark for all words; the
-    driver gets the listed entries, whose number ``SHARE`` bounds."""
-    spark = words.sparkSession
-    grams = words.where("n > 0").mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = publish(grams, new_path(spark, "model-grams"))
-    first = np.zeros(256)
-    for r in grams.groupBy(F.col("gram").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n")).collect():
-        first[r["byte"]] = r["n"]
-    tree, least = SuffixTree(first), max(2, int(SHARE * first.sum()))
-    for d in range(1, DEPTH + 1):
-        gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)) if d < DEPTH else F.col("gram")
-        rows = grams.where(F.shiftrightunsigned("gram", 8 * d) != 0).groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"))
-        rows = rows.withColumn("state", F.shiftrightunsigned("gram", 8))
-        states = rows.groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.max("n").alias("top"))
-        states = states.where(F.col("top") >= least).select("state", "total", "kinds").toArrow()
-        rows = rows.where(F.col("n") >= least).select("gram", "n").toArrow()
-        tree.grow(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(float),
-                  states["state"].to_numpy().view(np.uint64), states["total"].to_numpy().astype(float),
-                  states["kinds"].to_numpy().astype(float))
-    return tree
-
-
-def _frequent(words: DataFrame) -> pa.Table:
-    """The most frequent words, ``SHARED_WORDS`` at most, by hash."""
-    step = F.floor(F.log2(F.col("n") + 1) * 8)
-    sizes = sorted(((r["step"], r["count"]) for r in words.groupBy(step.alias("step")).count().collect()), reverse=True)
+def _frequent(table: DataFrame) -> pa.Table:
+    """The most frequent rows, ``SHARED_WORDS`` at most, by key."""
+    step = F.floor(F.log2(F.col("uses") + 1) * 8)
+    sizes = sorted(((r["step"], r["count"]) for r in table.groupBy(step.alias("step")).count().collect()), reverse=True)
     least, held = None, 0
     for s, count in sizes:
         held += count
         if held > SHARED_WORDS:
             break
         least = s
-    return words.where(step >= least if least is not None else F.lit(False)).toArrow().sort_by("hash")
+    return table.where(step >= least if least is not None else F.lit(False)).toArrow().sort_by("key")
 
 
-def _summed(shared, n_all: float) -> Callable:
+def _summed(shared, sieve, line_of: Callable, back: int, n_all: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts, scores = (shared.value[c].to_numpy() for c in ("hash", "n", "score"))
-        bases = np.log10((counts + 0.1) / n_all)
+        table = shared.value
+        names, values = table["key"].to_numpy(), table["value"].to_numpy()
+        counts = table["n"].fill_null(-1).to_numpy()
+        known, bases = (counts > 0).astype(float), np.where(counts < 0, 0, np.log10((np.maximum(counts, 0) + 0.1) / n_all))
         for batch in batches:
-            hashes, bounds = word_hashes(batch["text"])
-            hashes = hashes.view(np.int64)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            at, found = _find(names, hashes)
-            at, own = at[found], doc[found]
-            sums = [np.bincount(own, x[at], minlength=batch.num_rows).astype(float) for x in ((counts > 0).astype(float), bases, scores)]
-            ends = np.cumsum([0, *np.bincount(doc[~found], minlength=batch.num_rows)])
-            rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[~found]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["held_out"], pa.array(np.diff(bounds).astype(np.int64)),
-                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rest],
-                ["row", "doc_id", "held_out", "n_words", "known", "base", "score", "rest"])
+            for start in range(0, batch.num_rows, PART):
+                part = batch.slice(start, PART)
+                line, at = line_of(part["text"])
+                item = np.cumsum(at == 0) - 1
+                sums, rest = np.zeros((3, part.num_rows)), []
+                for where, keys in [(np.arange(len(line)), line), *((w, longer(c, e)) for w, c, e in runs(line, at, back))]:
+                    own, keys = item[where], keys.view(np.int64)
+                    place = np.minimum(np.searchsorted(names, keys), max(len(names) - 1, 0))
+                    found = names[place] == keys if len(names) else np.zeros(len(keys), bool)
+                    for total, x in zip(sums, (known, bases, values)):
+                        total += np.bincount(own[found], x[place[found]], minlength=part.num_rows)
+                    open_ = np.flatnonzero(~found)
+                    open_ = open_[_in_sieve(sieve.value, keys[open_].view(np.uint64))]
+                    rest.append((own[open_], keys[open_]))
+                own, keys = (np.concatenate(x) for x in zip(*rest))
+                ends = np.cumsum([0, *np.bincount(own, minlength=part.num_rows)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(c for c, name in zip(part.columns, part.schema.names) if name != "text"),
+                     pa.array(np.bincount(item, minlength=part.num_rows)), *(pa.array(x) for x in sums),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(own, kind="stable")]))],
+                    [*(name for name in part.schema.names if name != "text"), "size", "known", "base", "value", "rest"])
     return run
 
 
+def sum_values(items: DataFrame, table: DataFrame, line_of: Callable, back: int, n_all: float = 1.0) -> DataFrame:
+    """``items`` with ``text`` replaced by its number of symbols and the sums
+    over its runs.  ``row`` identifies an item."""
+    spark = items.sparkSession
+    kind = items.drop("text").schema
+    for name, type_ in (("size", "long"), ("known", "double"), ("base", "double"), ("value", "double"), ("rest", ArrayType(LongType()))):
+        kind = kind.add(name, type_)
+    shared, sieve = spark.sparkContext.broadcast(_frequent(table)), spark.sparkContext.broadcast(_sieve(table))
+    sums = publish(items.mapInArrow(_summed(shared, sieve, line_of, back, n_all), kind), new_path(spark, "model-sums"))
+    rest = sums.select("row", F.explode("rest").alias("key")).join(table, "key").groupBy("row").agg(
+        F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum(F.log10((F.col("n") + 0.1) / F.lit(n_all))).alias("more_base"),
+        F.sum("value").alias("more_value"))
+    out = sums.drop("rest").join(rest, "row", "left")
+    for name in ("known", "base", "value"):
+        out = out.withColumn(name, F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))).drop(f"more_{name}")
+    return out
+
+
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score)`` of every row.
@@ -216,33 +312,28 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                        held_out(doc_id).alias("held_out"), text_of(text).alias("text"))
     words = rows.select("held_out", "text").mapInArrow(_counted, "word binary, n long")
     words = publish(words.groupBy("word").agg(F.sum("n").alias("n")), new_path(spark, "model-words"))
-    totals = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)),
-                       F.sum(F.when(F.col("word") == F.lit(END), F.col("n")))).first()
-    tokens, distinct, ends = (x or 0 for x in totals)
+    tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first())
     n_all = tokens + 0.1 * (distinct + 1)
-    tree = train(words)
-    model = spark.sparkContext.broadcast(tree)
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            line, at = word_line(b["word"].cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([_long(line[at == 0]), b["n"], b["word"]], ["row", "n", "text"])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = word_hashes(batch["word"].cast(pa.string()))[0].view(np.int64)
-            scores = smoothed(batch["n"].to_numpy(), model.value.score(batch["word"].to_pylist()), tokens, distinct)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch["n"], pa.array(scores)], ["hash", "n", "score"])
-
-    words = publish(words.where(F.col("word") != F.lit(END)).mapInArrow(scored, "hash long, n long, score double"),
-                    new_path(spark, "model-scores"))
-    kind = (f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_words long, "
-            "known long, base double, score double, rest array<long>")
-    sums = publish(rows.mapInArrow(_summed(spark.sparkContext.broadcast(_frequent(words)), n_all), kind),
-                   new_path(spark, "model-sums"))
-    base = F.log10((F.col("n") + 0.1) / F.lit(n_all))
-    rare = (sums.select("row", F.explode("rest").alias("hash")).join(words, "hash").groupBy("row")
-            .agg(F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum(base).alias("more_base"),
-                 F.sum("score").alias("more_score")))
-    end_base, end_score = float(np.log10((ends + 0.1) / n_all)), float(smoothed(ends, tree.score([END]), tokens, distinct)[0])
-    return sums.join(rare, "row", "left").select(
-        "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + end_base).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) + end_score).alias("score"))
+        for b in batches:
+            log_p = smoothed(b["n"].to_numpy(), b["value"].to_numpy() / np.log(10), tokens, distinct) * np.log(10)
+            yield pa.RecordBatch.from_arrays([b["row"], b["n"], pa.array(log_p)], ["key", "n", "log_p"])
+
+    spelled = sum_values(words.mapInArrow(named, "row long, n long, text binary"), train_spelling(words), byte_line, BYTES_BACK)
+    shorter = publish(spelled.select("row", "n", "value").mapInArrow(scored, "key long, n long, log_p double"), new_path(spark, "model-scores"))
+    parts = [shorter.select("key", F.col("n").alias("uses"), "n", F.col("log_p").alias("value"))]
+    training = rows.where(~F.col("held_out")).select("text", F.lit(1).cast("long").alias("n"))
+    for k in range(1, WORDS_BACK + 1):
+        sieve = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= MIN_COUNT)))
+        shorter, part = grow(count_runs(training, word_line, range(k, k + 1), sieve), shorter)
+        parts.append(part)
+    out = sum_values(rows, _merged(spark, parts), word_line, WORDS_BACK, n_all)
+    return out.select("doc_id", "held_out", F.col("size").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+                      F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+                      (F.col("value") / F.lit(float(np.log(10)))).alias("score"))

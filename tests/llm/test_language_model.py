@@ -7,7 +7,17 @@ import numpy as np
 import pytest
 
 from marquee.llm import language_model
-from marquee.llm.language_model import byte_grams, score_documents, train
+from marquee.llm.language_model import (
+    BYTES_BACK,
+    byte_line,
+    count_runs,
+    grow,
+    longer,
+    runs,
+    score_documents,
+    sum_values,
+    train_spelling,
+)
 from tests.llm.rows import corpus, odd_texts, words_of
 
 
@@ -47,11 +57,40 @@ def test_base_scores_match_a_plain_count_and_the_model_is_near_the_truth(spark,
 def test_next_bytes_sum_to_one(spark):
     rng = random.Random(16)
     counts = Counter(composed(rng, 3000).lower().encode().split())
-    tree = train(spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long"))
-    assert sum(len(s[0]) for s in tree.states[1:]) > 20
-    for gram in byte_grams([b"kalomi", b"new", b""])[0]:
-        every = gram & ~np.uint64(255) | np.arange(256, dtype=np.uint64)
-        assert np.exp(tree.log_probability(every)).sum() == pytest.approx(1)
+    words = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "text binary, n long")
+    shorter = spark.createDataFrame([(i, sum(w.count(i) * n for w, n in counts.items()) if i != 32 else sum(counts.values()),
+                                      -math.log(256)) for i in range(256)], "key long, n long, log_p double")
+    found, levels = count_runs(words, byte_line, range(1, 4)), []
+    for k in (1, 2, 3):
+        shorter, values = grow(found.where(f"level = {k}"), shorter)
+        levels.append(({r["key"]: r["log_p"] for r in shorter.collect()}, {r["key"]: r["value"] for r in values.collect()}))
+    assert sum(len(v) for _, v in levels) > 20
+    for start in (b"kalo", b"new", b"k", b""):
+        chances = np.full(256, 0.0)
+        for byte in range(256):
+            line = np.array([*start, byte], np.uint64)
+            line = np.append(line, np.uint64(32))  # the end stands before the start too
+            left = 0.0
+            steps = [(int(c[-2:][0].view(np.int64)), int(longer(c, e)[-2:][0].view(np.int64)))
+                     for w, c, e in runs(line, np.arange(len(line)), 3) if len(w) > 1]
+            for (log_p, values), (context, key) in reversed(list(zip(levels, steps))):
+                if key in log_p:
+                    chances[byte] = math.exp(left + log_p[key])
+                    break
+                left += values.get(context, 0.0)
+            else:
+                chances[byte] = math.exp(left) / 256
+        assert chances.sum() == pytest.approx(1)
+
+
+def test_contexts_count_the_same_in_a_large_corpus(spark):
+    def spelled(more):
+        words = spark.createDataFrame([(bytearray(b"zqxj"), 400), (bytearray(b"ae"), more)], "word binary, n long")
+        items = spark.createDataFrame([(1, bytearray(b"zqxj"))], "row long, text binary")
+        return sum_values(items, train_spelling(words), byte_line, BYTES_BACK).first()["value"]
+
+    # Only the first byte gets less likely.
+    assert spelled(10**9) - spelled(10**3) == pytest.approx(math.log(1400 / 10**9), abs=0.1)
 
 
 def test_no_documents(spark):
