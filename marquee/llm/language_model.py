@@ -1,12 +1,12 @@
 """Score texts with a language model trained on the corpus.
 
-The model is a probabilistic suffix tree over the bytes of words.  A state is
-the end of what was read so far, not beyond the word's start.  A longer state
-is kept only where the next byte is distributed differently
+The model is a probabilistic suffix tree over words.  A state is the end of
+what was read so far, up to two words and not beyond the text's start.  A
+longer state is kept only where the next word is distributed differently
 enough from what its own ending predicts, and its distribution is smoothed
 with that of its longest kept ending.  A single word's count is smoothed with
 the chance of its spelling, which a new word gets alone; so every text has a
-probability.  It doesn't depend on the words around a word.
+probability.  Spellings come from a tree of the same kind over bytes.
 
 States and the symbols listed in them are rows of Spark tables, of any number.
 A sequence's logarithm is a sum over its runs of symbols: each run adds what it
@@ -32,7 +32,7 @@ from marquee.llm.tokens import join_hashes, text_bytes, word_hashes
 from marquee.sources.storage import new_path, publish
 
 #: Longest contexts, in words and in bytes of a word.
-WORDS_BACK = 0
+WORDS_BACK = 2
 BYTES_BACK = 7
 FOLDS = 10
 #: Fewest occurrences of a context that is tested for divergence.

@@ -93,5 +93,15 @@ def test_contexts_count_the_same_in_a_large_corpus(spark):
     assert spelled(10**9) - spelled(10**3) == pytest.approx(math.log(1400 / 10**9), abs=0.1)
 
 
+def test_order_of_words_matters(spark):
+    rng = random.Random(17)
+    pairs = [("red", "apple"), ("green", "pear"), ("blue", "plum"), ("old", "fig")]
+    texts = [" ".join(w for p in rng.choices(pairs, k=30) for w in p) for _ in range(60)]
+    texts += ["red apple green pear blue plum", "red pear green plum blue apple"]
+    rows = {r["doc_id"]: r for r in score_documents(corpus(spark, texts)).collect()}
+    assert rows[60]["base_score"] == pytest.approx(rows[61]["base_score"])
+    assert rows[60]["score"] > rows[61]["score"] + 3
+
+
 def test_no_documents(spark):
     assert score_documents(corpus(spark, ["x"]).where("false")).count() == 0
