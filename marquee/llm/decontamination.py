@@ -1,7 +1,8 @@
 """Find benchmark items inside documents.
 
 An item counts as found in a document that has at least ``containment`` of
-the item's five-word shingles.  Items are short and documents long, so the
+the item's five-word shingles; a shorter item is one shingle of its own
+length.  Items are short and documents long, so the
 two are not compared as sets: each item is represented by its shingles of
 smallest hash (a MinHash sketch), which are looked up among all shingles of
 each document.  Items are parted by size, and the sketch of a size class is
@@ -33,32 +34,39 @@ class ItemIndex:
 
     def __init__(self, texts: pa.Array, containment: float):
         self.containment = containment
-        shingles, bounds = windows(*word_hashes(texts), SHINGLE)
-        self.shingles = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for i, s in enumerate(self.shingles):
-            if len(s):
+        words, starts = word_hashes(texts)
+        sizes = np.minimum(np.diff(starts), SHINGLE)
+        self.shingles: dict[int, np.ndarray] = {}
+        self.sketches: list[tuple[int, np.ndarray, np.ndarray]] = []  # words in a shingle, sketches, their items
+        for n in np.unique(sizes[sizes > 0]).tolist():
+            shingles, bounds = windows(words, starts, n)
+            keys, owners = [], []
+            for i in np.flatnonzero(sizes == n).tolist():
+                s = self.shingles[i] = np.unique(shingles[bounds[i]:bounds[i + 1]])
                 largest = (1 << len(s).bit_length()) - 1
                 sketch = s[:int(largest * (1 - containment) + 1e-9) + 1]
                 keys.append(sketch)
                 owners.append(np.full(len(sketch), i))
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owners[order]
+            keys, owners = np.concatenate(keys), np.concatenate(owners)
+            order = np.argsort(keys, kind="stable")
+            self.sketches.append((n, keys[order], owners[order]))
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """(text, item, containment) of each pair at or above the threshold."""
-        shingles, bounds = windows(*word_hashes(texts), SHINGLE)
-        if not len(self.keys) or not len(shingles):
+        words, starts = word_hashes(texts)
+        return [x for n, keys, owners in self.sketches for x in self._found(*windows(words, starts, n), keys, owners)]
+
+    def _found(self, shingles: np.ndarray, bounds: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> list[tuple[int, int, float]]:
+        if not len(shingles):
             return []
-        first = np.searchsorted(self.keys, shingles)
-        hits = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == shingles)
-        last = np.searchsorted(self.keys, shingles[hits], "right")
+        first = np.searchsorted(keys, shingles)
+        hits = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == shingles)
+        last = np.searchsorted(keys, shingles[hits], "right")
         counts = last - first[hits]
         text = np.repeat(np.searchsorted(bounds, hits, "right") - 1, counts)
         place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first[hits], counts)
         found, before, own = [], -1, None
-        for t, i in np.unique(np.stack([text, self.owners[place]], 1), axis=0):
+        for t, i in np.unique(np.stack([text, owners[place]], 1), axis=0):
             if t != before:
                 before, own = t, np.unique(shingles[bounds[t]:bounds[t + 1]])
             item = self.shingles[i]
@@ -82,7 +90,7 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     """``(doc_id, item_id, containment)``: each item found in each document.
 
     Repeated documents or items give repeated rows.  A null text is empty.
-    An item of fewer than five words has no shingle and is found nowhere.
+    An item without words is found nowhere.
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = (f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, "

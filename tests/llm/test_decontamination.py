@@ -4,14 +4,19 @@ from marquee.llm import decontamination
 from tests.llm.rows import corpus, odd_texts, prose, words_of
 
 
-def shingles(text):
-    w = [x.lower() for x in words_of(text)]
-    return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+def shingles(text, n):
+    w = ["".join(c.lower() if c.isascii() else c for c in x) for x in words_of(text)]
+    return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
 
 
 def brute_force(texts, items):
-    sets = [(i, shingles(t)) for i, t in enumerate(items)]
-    return {(d, i) for d, t in enumerate(texts) for i, s in sets if s and len(s & shingles(t)) >= 0.8 * len(s)}
+    sizes = [min(5, len(words_of(t))) for t in items]
+    sets = [(i, n, shingles(t, n)) for i, (t, n) in enumerate(zip(items, sizes)) if n]
+    found = set()
+    for d, t in enumerate(texts):
+        own = {n: shingles(t, n) for n in range(1, 6)}
+        found |= {(d, i) for i, n, s in sets if len(s & own[n]) >= 0.8 * len(s)}
+    return found
 
 
 def case():
