@@ -16,11 +16,15 @@ from marquee.llm import (
     repeats,
     sharding,
     similar_texts,
+    vector_codes,
     web_archive,
 )
 from marquee.llm.columns import text_of, word_count
+from marquee.operators.joins import broadcast_if_small
 from marquee.sources.storage import new_path, publish
 
+LABELS_SENT = 1_000_000
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -104,3 +108,17 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document's text is under a model of the corpus."""
     return language_model.score_documents(table(spark, root, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of each vector, what the code loses, and what codes lose
+    over all vectors of the same label."""
+    vectors = table(spark, root, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = publish(vector_codes.encode(vectors, books), new_path(spark, "vector-codes"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("code_error").alias("label_error"))
+    by_label, _ = broadcast_if_small(by_label, LABELS_SENT)
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), F.col("code_error").alias("error"), "label_error",
+        F.lit(books.checksum()).alias("codebooks_sha256"))
