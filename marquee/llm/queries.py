@@ -10,6 +10,7 @@ from marquee.llm import (
     decontamination,
     language_model,
     mixing,
+    neighbours,
     page_text,
     quality_classifier,
     quality_rules,
@@ -122,3 +123,10 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", code.alias("code"), F.col("code_error").alias("error"), "label_error",
         F.lit(books.checksum()).alias("codebooks_sha256"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth vector id."""
+    vectors = table(spark, root, "embeddings")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    return found.select("query_id", "rank", "vec_id", "score")

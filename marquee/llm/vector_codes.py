@@ -113,7 +113,7 @@ def learn_codebooks(df: DataFrame, n_parts: int = 4, n_entries: int = 256, round
     usable = F.col("vector").isNotNull() & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     first = slim.where(usable).orderBy(F.col("vec_id").asc_nulls_last(), "vector").limit(n_entries).toArrow()
-    entries = cut(matrix(first["vector"].combine_chunks(), width)[1], n_parts, scale)
+    entries = cut(matrix(first["vector"], width)[1], n_parts, scale)
     part_width = entries.shape[2]
     names = [f"x{i}" for i in range(part_width)]
     kind = ", ".join(f"{name} long" for name in ["part", "entry", "n", *names])

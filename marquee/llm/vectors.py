@@ -15,9 +15,11 @@ def width_of(df: DataFrame, vector: str) -> int:
     return df.agg(F.max(F.size(vector))).first()[0] or 0
 
 
-def matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Which rows hold a vector of finite numbers, and those vectors in double
     precision.  Vectors shorter than ``width`` go on with zeros."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     usable = pc.is_valid(vectors).to_numpy(zero_copy_only=False)
