@@ -17,6 +17,7 @@ from marquee.llm import (
     repeats,
     sharding,
     similar_texts,
+    token_alignment,
     vector_codes,
     web_archive,
 )
@@ -130,3 +131,11 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = table(spark, root, "embeddings")
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public vocabularies meet in each document, and how
+    common its links are in the corpus."""
+    linked = publish(token_alignment.linked_documents(table(spark, root, "documents")), new_path(spark, "token-links"))
+    scored = token_alignment.score_links(linked, token_alignment.pair_counts(linked))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
