@@ -18,6 +18,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ def vocabularies(byte_level: bytes, pieces: bytes) -> tuple:
 
 def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)])
-    return np.fromiter((i for x in lists for i in x), np.int64, bounds[-1]), bounds
+    return np.fromiter(chain.from_iterable(lists), np.int64, bounds[-1]), bounds
 
 
 def piece_starts(ends_a: np.ndarray, ends_b: np.ndarray, bounds_a: np.ndarray, bounds_b: np.ndarray):
