@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import text_of
 from marquee.sources.storage import new_path, publish
 
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_500_000
 PIECE = 1000
 TRIED = 32
 
