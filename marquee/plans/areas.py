@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import clean_name, count_text, money_sum, money_text
 from marquee.operators.windows import top_n_per_group
+from marquee.sources.releases import publish_report
 from marquee.sources.storage import materialize
 from marquee.sources.warehouse import Warehouse
 
@@ -41,8 +42,10 @@ def area_source_table(wh: Warehouse) -> DataFrame:
 
 
 def area_source_signal(spark: SparkSession, root: str) -> DataFrame:
-    """The per-source area-year table that the area reports combine."""
-    return area_source_table(Warehouse(spark, root))
+    """The per-source area-year table that the area reports combine, written
+    for reuse."""
+    inputs = ["fact_movie_performance", "dim_market", "fact_theater_operations", "dim_theater", "dim_time"]
+    return publish_report(spark, root, "area_source_signal", inputs, lambda: area_source_table(Warehouse(spark, root)))
 
 
 def _combined(src: DataFrame) -> DataFrame:
@@ -60,7 +63,11 @@ def _combined(src: DataFrame) -> DataFrame:
 def area_demand_signal(spark: SparkSession, root: str, n: int = 10, min_sources: int = 1) -> DataFrame:
     """The ``n`` areas with the highest combined revenue each year (rank with
     gaps, null revenue first), from the materialised per-source table."""
-    src = materialize(area_source_table(Warehouse(spark, root)))
+    return demand_of(materialize(area_source_table(Warehouse(spark, root))), n, min_sources)
+
+
+def demand_of(src: DataFrame, n: int = 10, min_sources: int = 1) -> DataFrame:
+    """The area demand signal of a written per-source table."""
     g = _combined(src).filter(F.col("number_of_sources") >= min_sources)
     g = top_n_per_group(g, ["year"], [F.col("combined_revenue").desc_nulls_first()], n,
                         rank_col="area_revenue_rank", method="rank")

@@ -1,43 +1,23 @@
-"""Run the twelve warehouse reports as one resumable batch.
-
-Every report is written to its own folder of the run, then marked done.
-A run is identified by its output folder: running again with the same folder
-skips reports already marked done, so a run stopped part-way ends with every
-report written exactly once.  A new run (a new folder) replaces the earlier
-outputs for readers, who take the latest finished run; nothing is deleted.
-"""
+"""All warehouse reports as one batch that can be resumed."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.plans.catalog import WAREHOUSE_REPORTS
-from marquee.sources.storage import new_path, read_if_written
-
+from marquee.sources.releases import Run, default_store
+from marquee.sources.warehouse import TABLES, table_path
 
-def _done(spark: SparkSession, run: str) -> dict[str, tuple[str, int]]:
-    done = read_if_written(spark, f"{run}/_done")
-    return {r["report_name"]: (r["folder"], r["row_count"]) for r in done.collect()} if done else {}
 
+def report_batch_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write each warehouse report and return ``(report_name, row_count)``.
 
-def report_batch_run(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    """Write each warehouse report under ``run`` and return
-    ``(report_name, row_count)``; resumes when ``run`` was started before."""
-    run = (run or new_path(spark, "report-run")).rstrip("/")
-    done = _done(spark, run)
+    The reports take the place of those of the last run all at once, when the
+    last of them is written.  A run that was stopped goes on with the reports
+    that it lacks, unless a table has changed since; then all are made anew.
+    """
+    run = Run(spark, store or default_store(spark, root, "warehouse-reports"), [table_path(root, t) for t in TABLES])
     for name, report in WAREHOUSE_REPORTS.items():
-        if name in done:
-            continue
-        folder = f"{run}/{name}/{uuid.uuid4().hex[:8]}"
-        report(spark, root).write.mode("errorifexists").parquet(folder)
-        count = spark.read.parquet(folder).count()
-        marker = spark.createDataFrame([(name, folder, count)], "report_name string, folder string, row_count long")
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{run}/_done/report={name}")
-        done[name] = (folder, count)
-    rows = [(name, done[name][1]) for name in WAREHOUSE_REPORTS]
-    return spark.createDataFrame(rows, "report_name string, row_count long").select(
-        "report_name", F.col("row_count").cast("long")
-    )
+        run.table(name, lambda: report(spark, root))
+    counts = run.release().row_counts()
+    return spark.createDataFrame([(name, counts[name]) for name in WAREHOUSE_REPORTS], "report_name string, row_count long")

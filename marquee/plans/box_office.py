@@ -23,16 +23,23 @@ from marquee.functions.columns import (
     word_cap,
 )
 from marquee.operators.windows import moving_mean, partition_total, running_sum, top_n_per_group, with_neighbor
+from marquee.sources.releases import publish_report
 from marquee.sources.warehouse import Warehouse
 
 
 def top_movies_by_market_year(spark: SparkSession, root: str, n: int = 5, limit: int = 100) -> DataFrame:
-    """Top ``n`` movies by revenue in each market and year, as a formatted
-    report (first ``limit`` rows).
+    """Top ``n`` movies by revenue in each market and year as a formatted report
+    (first ``limit`` rows), written in place of its last version."""
+    inputs = ["fact_movie_performance", "dim_movie", "dim_market", "dim_time"]
+    return publish_report(spark, root, "top_movies_by_market_year", inputs,
+                          lambda: top_movies(Warehouse(spark, root), n, limit))
+
+
+def top_movies(wh: Warehouse, n: int, limit: int) -> DataFrame:
+    """The rows of the top movies report.
 
     Movies are grouped by cleaned title and rating, so repeated titles merge.
     """
-    wh = Warehouse(spark, root)
     # Titles and ratings are cleaned on the dimension, once per movie.
     movie = (clean_name("movie_title").alias("movie_title"),
              blank_to("content_rating", "Unrated").alias("content_rating"))

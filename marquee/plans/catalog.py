@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import areas, box_office, industry, learning, quality, search, theaters
+from marquee.plans import areas, box_office, industry, learning, publishing, quality, search, theaters
 from marquee.streaming import jobs, merge
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -29,6 +29,7 @@ WAREHOUSE_REPORTS: dict[str, Report] = {
 
 REPORTS: dict[str, Report] = {
     **WAREHOUSE_REPORTS,
+    "report_tables_publish": publishing.report_tables_publish,
     "theater_year_metrics": theaters.theater_year_metrics,
     "theater_year_benchmarks": theaters.theater_year_benchmarks,
     "theater_invalid_records": theaters.theater_invalid_records,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import growth_pct, money_sum, money_text, pct, quarter_text
 from marquee.operators.windows import moving_mean, top_n_per_group, with_neighbor
+from marquee.sources.releases import publish_report
 from marquee.sources.warehouse import Warehouse
 
 
@@ -157,11 +158,17 @@ def company_quarter_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def industry_filing_current_version(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of each company filing, written in place of the last
+    such table."""
+    return publish_report(spark, root, "industry_filing_current_version", ["fact_industry_metrics"],
+                          lambda: current_filings(Warehouse(spark, root)))
+
+
+def current_filings(wh: Warehouse) -> DataFrame:
     """Current version of each (company, filing day): the last-arrived row,
     ties broken by greater revenue then profit (nulls lowest), with the
     number of versions and of distinct versions.  One aggregation, no window:
     ``max_by`` keeps only the winning row per group on the map side."""
-    wh = Warehouse(spark, root)
     f = wh.table("fact_industry_metrics")
     order = F.struct(
         "loaded_at",

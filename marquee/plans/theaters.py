@@ -23,6 +23,7 @@ from marquee.functions.columns import (
     unscaled,
 )
 from marquee.operators.windows import moving_mean, running_sum, top_n_per_group, with_neighbor
+from marquee.sources.releases import publish_report
 from marquee.sources.storage import materialize
 from marquee.sources.warehouse import Warehouse
 
@@ -140,8 +141,10 @@ def theater_year_table(wh: Warehouse) -> DataFrame:
 
 
 def theater_year_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The theater-year operations table read by the benchmark reports."""
-    return theater_year_table(Warehouse(spark, root))
+    """The theater-year operations table read by the benchmark reports, written
+    for reuse."""
+    return publish_report(spark, root, "theater_year_metrics", ["fact_theater_operations", "dim_theater", "dim_time"],
+                          lambda: theater_year_table(Warehouse(spark, root)))
 
 
 def _benchmarks(ty: DataFrame) -> "Row":
@@ -179,7 +182,11 @@ def _invalid() -> "F.Column":
 def theater_year_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """Overall mean theater-year revenue and attendance, and how many
     theater-years reach both."""
-    ty = materialize(theater_year_table(Warehouse(spark, root)))
+    return benchmarks_of(materialize(theater_year_table(Warehouse(spark, root))))
+
+
+def benchmarks_of(ty: DataFrame) -> DataFrame:
+    """The benchmarks of a written theater-year table."""
     b = _benchmarks(ty)
     return ty.agg(F.count(F.when(_at_or_above_means(b), 1)).alias("above_both")).select(
         F.lit(b["theater_years"]).cast("long").alias("theater_years"),
@@ -194,7 +201,11 @@ def theater_year_benchmarks(spark: SparkSession, root: str) -> DataFrame:
 def theater_invalid_records(spark: SparkSession, root: str) -> DataFrame:
     """Theater-years failing a validity rule, one flag per rule (a rule on a
     null value is false)."""
-    ty = theater_year_table(Warehouse(spark, root))
+    return invalid_of(theater_year_table(Warehouse(spark, root)))
+
+
+def invalid_of(ty: DataFrame) -> DataFrame:
+    """Rows of a theater-year table that fail a rule."""
     rev, att = F.col("annual_theater_revenue"), F.col("annual_attendance")
     flags = ty.select(
         "theater_name",
@@ -218,11 +229,18 @@ def balanced_theaters(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     attendance, invalid records removed, top ``n`` per year.
 
     The theater-year table is materialised once; the benchmark and the
-    candidate sets read it.  Because (theater_name, city, year) is unique in
-    it, "(above revenue mean INTERSECT above attendance mean) EXCEPT invalid"
-    is the single filter below, with no extra shuffles.
+    candidate sets read it.
+    """
+    return balanced_of(materialize(theater_year_table(Warehouse(spark, root))), n)
+
+
+def balanced_of(ty: DataFrame, n: int = 20) -> DataFrame:
+    """The balanced theaters of a written theater-year table.
+
+    Because (theater_name, city, year) is unique in it, "(above revenue mean
+    INTERSECT above attendance mean) EXCEPT invalid" is the single filter
+    below, with no extra shuffles.
     """
-    ty = materialize(theater_year_table(Warehouse(spark, root)))
     b = _benchmarks(ty)
     kept = ty.filter(_at_or_above_means(b) & ~_invalid())
     kept = kept.filter(F.col("city").isNotNull())

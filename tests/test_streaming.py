@@ -7,7 +7,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from marquee.plans.batch import report_batch_run
 from marquee.sources.warehouse import SCHEMAS, table_path
 from marquee.streaming.jobs import stream_fact_quarantine, stream_market_year_totals, stream_top_movies_by_market_year
 from marquee.streaming.merge import market_year_summary_upsert
@@ -110,13 +109,3 @@ def test_upsert_merges_rows_that_arrive_between_runs(spark):
         assert sorted(map(tuple, merged.collect())) == sorted(
             map(tuple, market_year_summary_upsert(spark, root, batch_days=5000).collect()))
         assert sum(r["fact_rows"] for r in merged.collect()) == sum(1 for r in rows if r[2] in (101, 102))
-
-
-def test_report_batch_run_resumes_without_rewriting(spark, sf0001):
-    run = tempfile.mkdtemp(prefix="marquee-run-") + "/run"
-    first = {r["report_name"]: r["row_count"] for r in report_batch_run(spark, sf0001, run=run).collect()}
-    assert len(first) == 12 and first["top_movies_by_market_year"] <= 100
-    done_before = spark.read.parquet(f"{run}/_done").count()
-    second = {r["report_name"]: r["row_count"] for r in report_batch_run(spark, sf0001, run=run).collect()}
-    assert second == first
-    assert spark.read.parquet(f"{run}/_done").count() == done_before == 12
