@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import areas, box_office, industry, learning, publishing, quality, search, theaters
+from marquee.plans import areas, booking, box_office, industry, learning, publishing, quality, search, theaters
 from marquee.streaming import jobs, merge
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -84,6 +84,8 @@ REPORTS: dict[str, Report] = {
     "content_type_classifier": learning.content_type_classifier,
     "market_revenue_forecast": learning.market_revenue_forecast,
     "theater_attendance_forecast": learning.theater_attendance_forecast,
+    "market_booking_recommendations": booking.market_booking_recommendations,
+    "discovered_theme_demand": learning.discovered_theme_demand,
     "market_demand_segments": learning.market_demand_segments,
 }
 
