@@ -24,6 +24,7 @@ from marquee.functions.columns import (
 )
 from marquee.operators.windows import moving_mean, partition_total, running_sum, top_n_per_group, with_neighbor
 from marquee.sources.releases import publish_report
+from marquee.sources.storage import materialize
 from marquee.sources.warehouse import Warehouse
 
 
@@ -341,3 +342,47 @@ def approx_heavy_hitter_movies(spark: SparkSession, root: str, share: float = 0.
     return g.filter(F.col("rows") >= F.col("year_rows") * share).select(
         "year", "movie_key", F.col("rows").cast("double").alias("est_rows")
     )
+
+
+def market_year_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and revenue of each market-year that had arrived by the end of each
+    month, from its own December to the month of its last row.
+
+    The facts are summed once by month of arrival; months without arrivals are
+    filled in and running totals taken on that small table.
+    """
+    wh = Warehouse(spark, root)
+    december = F.make_date(F.col("year"), F.lit(12), F.lit(1))
+    f = wh.movie_facts("box_office_rev", "loaded_at", movie=None, market=(), day=("year",))
+    by_month = f.groupBy("market_key", "year", F.greatest(F.trunc("loaded_at", "MM"), december).alias("month")).agg(
+        F.count("*").alias("rows"), F.sum("box_office_rev").alias("arrived"))
+    months = by_month.groupBy("market_key", "year").agg(F.max("month").alias("last")).select(
+        "market_key", "year", F.explode(F.sequence(december, F.col("last"), F.expr("interval 1 month"))).alias("month"))
+    w = Window.partitionBy("market_key", "year")
+    so_far = w.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    g = months.join(by_month, ["market_key", "year", "month"], "left").select(
+        "market_key", "year", F.last_day("month").alias("as_of"),
+        F.coalesce(F.sum("rows").over(so_far), F.lit(0)).alias("fact_rows"),
+        F.sum("arrived").over(so_far).cast("decimal(38,2)").alias("revenue"),
+        F.sum("arrived").over(w).cast("decimal(38,2)").alias("total"))
+    return g.select("market_key", "year", "as_of", "fact_rows", "revenue", pct("revenue", "total").alias("complete_pct"))
+
+
+def movie_run_decay(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each movie and market by week since the movie's first day
+    anywhere, with the change from the calendar week before and the share of the
+    market's opening week."""
+    wh = Warehouse(spark, root)
+    f = wh.movie_facts("box_office_rev", "tickets_sold", movie=(), market=(), day=("full_date",), presum=True)
+    daily = materialize(f.groupBy("movie_key", "market_key", "full_date").agg(
+        F.sum("box_office_rev").alias("revenue"), F.sum("tickets_sold").alias("tickets")))
+    first = daily.groupBy("movie_key").agg(F.min("full_date").alias("first_day"))
+    week = (F.floor(F.datediff("full_date", "first_day") / 7) + 1).cast("int")
+    g = daily.join(wh.sized("dim_movie", first), "movie_key").groupBy("movie_key", "market_key", week.alias("week")).agg(
+        money_sum("revenue").alias("revenue"), F.sum("tickets").alias("tickets"))
+    run = Window.partitionBy("movie_key", "market_key").orderBy("week")
+    g = g.select("*", F.first("revenue").over(run.rangeBetween(-1, -1)).alias("previous"),
+                 F.first("revenue").over(run).alias("opening"))
+    return g.select("movie_key", "market_key", "week", "revenue", "tickets",
+                    F.when(F.col("previous") > 0, growth_pct("revenue", "previous")).alias("change_pct"),
+                    F.when(F.col("opening") > 0, pct("revenue", "opening")).alias("opening_pct"))

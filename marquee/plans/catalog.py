@@ -66,6 +66,11 @@ REPORTS: dict[str, Report] = {
     "monthly_city_revenue_share": theaters.monthly_city_revenue_share,
     "theater_capacity_profile": theaters.theater_capacity_profile,
     "theater_city_rank_movement": theaters.theater_city_rank_movement,
+    "theater_anomaly_days": theaters.theater_anomaly_days,
+    "premiere_venue_lift": theaters.premiere_venue_lift,
+    "theater_movie_screen_share": theaters.theater_movie_screen_share,
+    "market_year_revision_history": box_office.market_year_revision_history,
+    "movie_run_decay": box_office.movie_run_decay,
     "star_schema_load": quality.star_schema_load,
     "fact_key_integrity": quality.fact_key_integrity,
     "fact_repeat_audit": quality.fact_repeat_audit,

@@ -277,7 +277,7 @@ def theater_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _theater_days(wh: Warehouse) -> DataFrame:
-    f = wh.theater_facts("attendance", theater=(), day=("full_date", "year"))
+    f = wh.theater_facts("attendance", theater=(), day=("full_date", "year"), presum=True)
     return f.groupBy("theater_key", "year", "full_date").agg(F.sum("attendance").alias("attendance"))
 
 
@@ -391,3 +391,86 @@ def theater_city_rank_movement(spark: SparkSession, root: str) -> DataFrame:
     g = g.select("*", prior.alias("prior_rank"))
     return g.select("theater_key", "city", "year", "revenue", "revenue_rank", "prior_rank",
                     (F.col("prior_rank") - F.col("revenue_rank")).alias("rank_change"))
+
+
+def theater_anomaly_days(spark: SparkSession, root: str, factor: float = 4) -> DataFrame:
+    """Theater days whose attendance is further than ``factor`` spreads from the
+    theater's usual attendance on that day of the week.
+
+    Usual is the median day, and the spread the median distance from it.  Spark
+    finds exact medians by counting equal values.  Reports are summed to days
+    first, so a group has one row for each such weekday of the calendar at most,
+    however many reports a theater sends.
+    """
+    days = _theater_days(Warehouse(spark, root)).filter(F.col("attendance").isNotNull())
+    same = Window.partitionBy("theater_key", F.dayofweek("full_date"))
+    days = days.withColumn("usual", F.median("attendance").over(same))
+    away = F.abs(F.col("attendance") - F.col("usual"))
+    days = days.withColumn("away", away).withColumn("spread", F.median("away").over(same))
+    return days.filter((F.col("spread") > 0) & (F.col("away") > factor * F.col("spread"))).select(
+        "theater_key", "full_date", "attendance", "usual", "spread")
+
+
+def premiere_venue_lift(spark: SparkSession, root: str, weeks: int = 2) -> DataFrame:
+    """Mean attendance of a movie's premiere venue within ``weeks`` of its
+    release against the venue's other reports.
+
+    Reports are summed to running totals per venue and day.  A release needs two
+    of them, the one before its weeks and the one at their end, so neither
+    reports nor days are joined to movies.  Releases of one venue on one day
+    share a row, which bounds a venue's rows by the calendar.
+    """
+    wh = Warehouse(spark, root)
+    venue = F.nullif(F.lower(F.trim("theater_name")), F.lit("")).alias("venue")
+    f = wh.theater_facts("attendance", theater=(venue,), day=("full_date",), presum=True, counted=("attendance",))
+    daily = f.groupBy("venue", "full_date").agg(F.sum("attendance").alias("total"), F.sum("attendance_n").alias("n"))
+    daily = daily.filter(F.col("venue").isNotNull() & (F.col("n") > 0))
+
+    shown = wh.movie_facts(movie=None, market=(), day=("full_date",), presum=True)
+    first = shown.groupBy("movie_key").agg(F.min("full_date").alias("release_date"))
+    movies = materialize(first.join(wh.dim("dim_movie", "movie_key", venue), "movie_key").filter(F.col("venue").isNotNull()))
+    releases = movies.select("venue", "release_date").distinct()
+    ends = F.array(F.date_sub("release_date", 7 * weeks + 1), F.date_add("release_date", 7 * weeks))
+    ends = releases.select("venue", "release_date", F.posexplode(ends).alias("end", "full_date"))
+
+    # Days come before the ends of releases on the same day (null first).
+    w = Window.partitionBy("venue")
+    so_far = w.orderBy("full_date", F.col("end").asc_nulls_first(), "release_date").rowsBetween(Window.unboundedPreceding, 0)
+    lined = daily.unionByName(ends, allowMissingColumns=True).select(
+        "venue", "release_date", "end",
+        *(F.coalesce(F.sum(c).over(by), F.lit(0)).alias(name) for c, by, name in
+          (("total", so_far, "sum"), ("n", so_far, "count"), ("total", w, "all_sum"), ("n", w, "all_count"))))
+    sign = F.when(F.col("end") == 1, 1).otherwise(-1)
+    near = lined.filter(F.col("end").isNotNull() & (F.col("all_count") > 0)).groupBy("venue", "release_date").agg(
+        F.sum(sign * F.col("sum")).alias("near_sum"), F.sum(sign * F.col("count")).alias("near_reports"),
+        F.first("all_sum").alias("all_sum"), F.first("all_count").alias("all_count"))
+    near = near.select("*", (F.col("all_sum") - F.col("near_sum")).alias("other_sum"),
+                       (F.col("all_count") - F.col("near_reports")).alias("others"))
+    a, n, b, m = (unscaled(c, 0) for c in ("near_sum", "near_reports", "other_sum", "others"))
+    return movies.join(near, ["venue", "release_date"]).select(
+        "movie_key", "venue", "release_date", "near_reports",
+        mean_round("near_sum", "near_reports", scale=0).cast("double").alias("near_attendance"),
+        mean_round("other_sum", "others", scale=0).cast("double").alias("usual_attendance"),
+        F.when((F.col("near_reports") > 0) & (F.col("others") > 0), round_div(a * m - b * n, b * n, 2, mult=100))
+        .cast("double").alias("lift_pct"))
+
+
+def theater_movie_screen_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each movie's share of a theater's showings and admissions per year.
+
+    A showing reported several times counts once, in its last version, before
+    any join.  The latest version is a maximum, which Spark combines in each task
+    before the shuffle.
+    """
+    wh = Warehouse(spark, root)
+    # Nulls are lowest in the order of structs.
+    version = F.struct("loaded_at", "admissions", "theater_key", "movie_key", "time_key")
+    f = wh.table("fact_screenings").groupBy("screening_key").agg(F.max(version).alias("last")).select("last.*")
+    g = f.join(wh.days("year"), "time_key").groupBy("theater_key", "year", "movie_key").agg(
+        F.count("*").alias("showings"), F.sum("admissions").alias("admissions"))
+    g = g.join(wh.dim("dim_theater", "theater_key"), "theater_key").join(wh.dim("dim_movie", "movie_key"), "movie_key")
+    whole = Window.partitionBy("theater_key", "year")
+    return g.select(
+        "theater_key", "year", "movie_key", "showings", "admissions",
+        pct("showings", F.sum("showings").over(whole), scale=0).alias("screen_share_pct"),
+        pct("admissions", F.sum("admissions").over(whole), scale=0).alias("admission_share_pct"))

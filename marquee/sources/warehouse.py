@@ -55,15 +55,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("company_key", L), ("time_key", L), ("annual_revenue", MONEY), ("annual_profit", MONEY),
         ("loaded_at", TS),
     ),
+    "dim_market_profile": _schema(("market_key", L), ("region_name", S), ("population", L)),
+    "dim_theater_seating": _schema(("theater_key", L), ("daily_seats", L), ("screens", I)),
+    "fact_screenings": _schema(
+        ("screening_key", L), ("theater_key", L), ("movie_key", L), ("time_key", L), ("screen_no", I),
+        ("admissions", L), ("loaded_at", TS),
+    ),
 }
 
-TABLES = list(SCHEMAS)
+# Tables that only some reports read; a warehouse may lack them.
+OPTIONAL_TABLES = ["dim_market_profile", "dim_theater_seating", "fact_screenings"]
+TABLES = [t for t in SCHEMAS if t not in OPTIONAL_TABLES]
 DIMENSIONS = [t for t in TABLES if t.startswith("dim_")]
 FACTS = [t for t in TABLES if t.startswith("fact_")]
 
 # Dimensions whose size is fixed by design (one row per calendar day of
 # 2015-2026; a closed list of markets): always safe to broadcast.
-FIXED_SIZE = {"dim_time", "dim_market"}
+FIXED_SIZE = {"dim_time", "dim_market", "dim_market_profile"}
 
 # Grain (identifying keys) of each fact table.
 FACT_GRAIN = {

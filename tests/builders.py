@@ -29,7 +29,7 @@ def write_warehouse(spark, tables: dict[str, list[tuple]], root: str | None = No
     root = root or tempfile.mkdtemp(prefix="marquee-wh-")
     tables = dict(tables)
     tables.setdefault("dim_time", calendar(dt.date(2016, 1, 1), dt.date(2026, 12, 31)))
-    for name in TABLES:
+    for name in {*TABLES, *tables}:
         spark.createDataFrame(tables.get(name, []), SCHEMAS[name]).coalesce(1).write.parquet(table_path(root, name))
     return root
 

@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from marquee.sources.warehouse import TABLES, table_path
+from marquee.sources.warehouse import SCHEMAS, table_path
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         if os.path.exists(table_path(root, t)):
             con.sql(f"create view {t} as select * from read_parquet('{table_path(root, t)}')")
     rel = con.sql(sql)

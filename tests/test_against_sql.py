@@ -44,6 +44,12 @@ PRESUMMED = [
     "content_type_revenue_share",
     "rating_mix_by_market_year",
     "movie_market_reach",
+    "movie_run_decay",
+    "theater_anomaly_days",
+    "theater_active_days",
+    "theater_top_days",
+    "premiere_venue_lift",
+    "theater_movie_screen_share",
 ]
 
 
