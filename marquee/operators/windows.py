@@ -2,8 +2,9 @@
 moving means, running totals and shares of a total.
 
 All of them run on *aggregated* rows (one per group and period), so a window
-partition holds at most a few thousand rows even when a key is hot in the
-facts.  Frames count rows, not calendar steps: a missing year or month is
+partition is small even when a key is hot in the facts.  Ranks of all members of
+a group that grows with the data can be taken without sorting it in one task
+(:func:`rank_in_group`).  Frames count rows, not calendar steps: a missing year or month is
 skipped, never filled.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import mean_round
+from marquee.sources.storage import materialize
 
 _RANKERS = {"dense_rank": F.dense_rank, "rank": F.rank, "row_number": F.row_number}
 
@@ -31,6 +33,48 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     return df.withColumn(rank_col, _RANKERS[method]().over(w)).filter(F.col(rank_col) <= n)
 
 
+def rank_in_group(df: DataFrame, by: Sequence[str], value: str, rank_col: str, method: str = "dense_rank",
+                  large: bool = False) -> DataFrame:
+    """Add each row's rank in its group by ``value``, largest first and nulls
+    last.  ``large`` is for groups that are too big to sort in one task; the ranks
+    are the same."""
+    order = F.col(value).desc_nulls_last()
+    if not large:
+        return df.withColumn(rank_col, _RANKERS[method]().over(Window.partitionBy(*by).orderBy(order)))
+    return _rank_by_counts(df, by, value, order, rank_col, method)
+
+
+def _rank_by_counts(df: DataFrame, by: Sequence[str], value: str, order: Column, rank_col: str, method: str) -> DataFrame:
+    """Ranks from the number of rows (or of values) that come before a value.
+
+    The distinct values are range-partitioned in the order of the ranks, so a
+    large group is spread over many slices.  Each slice counts for itself, and
+    what the slices before it hold is added from one total for each slice and
+    group.  The ranks then go back to the rows by value.
+    """
+    rows = F.count(F.lit(1))
+    values = df.groupBy(*by, value).agg((rows if method == "rank" else F.least(rows, F.lit(1))).alias("_n"))
+    # Written, since rows keep their slice only then.
+    values = materialize(values.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id()))
+    inside = Window.partitionBy("_slice", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = values.groupBy("_slice", *by).agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_slice", *by, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    ranked = values.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    ranked = _join_with_nulls(ranked, totals, ["_slice", *by])
+    ranked = ranked.select(*by, value, (F.col("_before") + F.col("_inside") + 1).cast("int").alias(rank_col))
+    return _join_with_nulls(df, ranked, [*by, value])
+
+
+def _join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join in which null equals null."""
+    renamed = right.select(*(F.col(c).alias(f"_right_{c}" if c in on else c) for c in right.columns))
+    same = F.lit(True)
+    for c in on:
+        same = same & F.col(c).eqNullSafe(F.col(f"_right_{c}"))
+    return left.join(renamed, same).drop(*(f"_right_{c}" for c in on))
+
+
 def with_neighbor(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], cols: dict[str, str],
                   direction: str = "lag") -> DataFrame:
     """Add the previous (``lag``) or next (``lead``) available row's values:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import growth_pct, money_sum, money_text, pct, quarter_text
-from marquee.operators.windows import moving_mean, top_n_per_group, with_neighbor
+from marquee.operators.windows import moving_mean, rank_in_group, top_n_per_group, with_neighbor
 from marquee.sources.releases import publish_report
 from marquee.sources.warehouse import Warehouse
 
@@ -16,8 +16,8 @@ def sector_company_ranks(spark: SparkSession, root: str, n: int = 5) -> DataFram
     """Top ``n`` companies by revenue per sector and year, with profit,
     margin and the margin rank among all companies of the sector-year.
 
-    Both ranks share one partitioning, so Spark sorts once per partition; the
-    margin rank needs every row, so no early group limit applies.
+    The margin rank needs every company; the revenue rank only sends on those
+    that can still be among the first ``n``.
     """
     wh = Warehouse(spark, root)
     f = wh.industry_facts("annual_revenue", "annual_profit", company=("company_name", "sector"), day=("year",))
@@ -25,13 +25,10 @@ def sector_company_ranks(spark: SparkSession, root: str, n: int = 5) -> DataFram
         money_sum("annual_revenue").alias("revenue"), money_sum("annual_profit").alias("profit")
     )
     g = g.select("*", pct("profit", "revenue").alias("profit_margin_pct"))
-    w = Window.partitionBy("sector", "year")
-    g = g.select(
-        "*",
-        F.dense_rank().over(w.orderBy(F.col("revenue").desc_nulls_first())).alias("revenue_rank_in_sector"),
-        F.dense_rank().over(w.orderBy(F.col("profit_margin_pct").desc_nulls_last())).alias("margin_rank_in_sector"),
-    )
-    return g.filter(F.col("revenue_rank_in_sector") <= n).select(
+    g = rank_in_group(g, ["sector", "year"], "profit_margin_pct", "margin_rank_in_sector",
+                      large=not wh.is_small("dim_company"))
+    g = top_n_per_group(g, ["sector", "year"], [F.col("revenue").desc_nulls_first()], n, rank_col="revenue_rank_in_sector")
+    return g.select(
         "sector",
         "company_name",
         "year",
@@ -92,10 +89,10 @@ def company_margin_trend(spark: SparkSession, root: str) -> DataFrame:
     )
     g = g.select("*", pct("profit", "revenue").alias("margin_pct"))
     g = with_neighbor(g, ["company_key"], ["year"], {"prior_margin": "margin_pct"})
-    rank = F.dense_rank().over(Window.partitionBy("sector", "year").orderBy(F.col("margin_pct").desc_nulls_last()))
+    g = rank_in_group(g, ["sector", "year"], "margin_pct", "margin_rank", large=not wh.is_small("dim_company"))
     change = (F.col("margin_pct").cast("decimal(20,2)") - F.col("prior_margin").cast("decimal(20,2)")).cast("double")
     return g.select("company_key", "sector", "year", "revenue", "profit", "margin_pct",
-                    change.alias("margin_change"), rank.alias("margin_rank"))
+                    change.alias("margin_change"), "margin_rank")
 
 
 def _quarter_index(year: F.Column, quarter: F.Column) -> F.Column:

@@ -22,7 +22,7 @@ from marquee.functions.columns import (
     round_div,
     unscaled,
 )
-from marquee.operators.windows import moving_mean, running_sum, top_n_per_group, with_neighbor
+from marquee.operators.windows import moving_mean, rank_in_group, running_sum, top_n_per_group, with_neighbor
 from marquee.sources.releases import publish_report
 from marquee.sources.storage import materialize
 from marquee.sources.warehouse import Warehouse
@@ -364,7 +364,7 @@ def theater_capacity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per theater and year: mean seat use and how often readings are
     missing, above 100 percent, or zero."""
     wh = Warehouse(spark, root)
-    f = wh.theater_facts("capacity_pct", theater=(), day=("year",))
+    f = wh.table("fact_theater_operations").select("theater_key", "time_key", "capacity_pct").join(wh.days("year"), "time_key")
     c = F.col("capacity_pct")
     g = f.groupBy("theater_key", "year").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -372,7 +372,7 @@ def theater_capacity_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(c.isNull(), 1)).alias("missing_rows"),
         F.count(F.when(c > 100, 1)).alias("over_rows"),
         F.count(F.when(c == 0, 1)).alias("zero_rows"),
-    )
+    ).join(wh.dim("dim_theater", "theater_key"), "theater_key")
     return g.select("theater_key", "year", "rows",
                     mean_round("cap_sum", "cap_n", scale=2).cast("decimal(7,2)").alias("mean_capacity_pct"),
                     "missing_rows", "over_rows", "zero_rows")
@@ -384,8 +384,7 @@ def theater_city_rank_movement(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     f = _ops(wh, "revenue_est", with_null_city=False, day=("year",), presum=True)
     g = f.groupBy("theater_key", "city", "year").agg(money_sum("revenue_est").alias("revenue"))
-    rank = F.rank().over(Window.partitionBy("city", "year").orderBy(F.col("revenue").desc_nulls_last()))
-    g = g.select("*", rank.alias("revenue_rank"))
+    g = rank_in_group(g, ["city", "year"], "revenue", "revenue_rank", "rank", large=not wh.is_small("dim_theater"))
     w = Window.partitionBy("theater_key").orderBy("year")
     prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("revenue_rank").over(w))
     g = g.select("*", prior.alias("prior_rank"))

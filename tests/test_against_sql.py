@@ -23,8 +23,8 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(df.collect(), df.columns, duckdb_rows(odd, reference_sql(name)))
 
 
-# Reports that sum the facts before joining the movies or theaters when that
-# dimension is too large to broadcast.
+# Reports that sum the facts before joining the movies or theaters, or rank
+# without sorting a group in one task, when a dimension is too large to broadcast.
 PRESUMMED = [
     "hybrid_movie_search_rank",
     "hybrid_movie_search_rank_dedup",
@@ -48,6 +48,9 @@ PRESUMMED = [
     "theater_anomaly_days",
     "theater_active_days",
     "theater_top_days",
+    "theater_capacity_profile",
+    "sector_company_ranks",
+    "company_margin_trend",
     "premiere_venue_lift",
     "theater_movie_screen_share",
 ]
