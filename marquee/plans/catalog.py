@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import areas, booking, box_office, industry, learning, publishing, quality, search, theaters
+from marquee.plans import areas, booking, box_office, industry, learning, markets, publishing, quality, search, theaters
 from marquee.streaming import jobs, merge
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -71,6 +71,15 @@ REPORTS: dict[str, Report] = {
     "theater_movie_screen_share": theaters.theater_movie_screen_share,
     "market_year_revision_history": box_office.market_year_revision_history,
     "movie_run_decay": box_office.movie_run_decay,
+    "market_seasonality_index": markets.market_seasonality_index,
+    "market_price_sensitivity": markets.market_price_sensitivity,
+    "region_demand_per_capita": markets.region_demand_per_capita,
+    "box_office_cube": markets.box_office_cube,
+    "market_growth_drivers": markets.market_growth_drivers,
+    "theater_underreported_days": theaters.theater_underreported_days,
+    "theater_overbooking_days": theaters.theater_overbooking_days,
+    "city_seat_use": theaters.city_seat_use,
+    "company_restatement_impact": industry.company_restatement_impact,
     "star_schema_load": quality.star_schema_load,
     "fact_key_integrity": quality.fact_key_integrity,
     "fact_repeat_audit": quality.fact_repeat_audit,

@@ -184,3 +184,21 @@ def current_filings(wh: Warehouse) -> DataFrame:
         "company_key", "time_key", "cur.annual_revenue", "cur.annual_profit", "cur.loaded_at",
         "versions", "distinct_versions",
     )
+
+
+def company_restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Reported profit of each company and quarter in the first and in the
+    current version of its filings."""
+    wh = Warehouse(spark, root)
+    f = wh.table("fact_industry_metrics")
+    filing = ["company_key", "time_key"]
+    # Of rows that arrived together, the greatest counts; nulls are lowest.
+    arrived = f.groupBy(*filing, "loaded_at").agg(F.max(F.struct("annual_revenue", "annual_profit")).alias("v"))
+    g = arrived.groupBy(*filing).agg(F.min_by("v", "loaded_at").getField("annual_profit").alias("first"),
+                                     F.max_by("v", "loaded_at").getField("annual_profit").alias("current"))
+    g = g.join(wh.days("year", "quarter"), "time_key").join(wh.dim("dim_company", "company_key"), "company_key")
+    g = g.groupBy("company_key", "year", "quarter").agg(
+        F.count("*").alias("filings"), F.count_if(~F.col("first").eqNullSafe(F.col("current"))).alias("restated_filings"),
+        money_sum("first").alias("first_profit"), money_sum("current").alias("current_profit"))
+    g = g.withColumn("profit_change", (F.col("current_profit") - F.col("first_profit")).cast("decimal(38,2)"))
+    return g.select("*", pct("profit_change", F.abs("first_profit")).alias("change_pct"))

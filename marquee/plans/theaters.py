@@ -454,6 +454,12 @@ def premiere_venue_lift(spark: SparkSession, root: str, weeks: int = 2) -> DataF
         .cast("double").alias("lift_pct"))
 
 
+def _showings(wh: Warehouse) -> DataFrame:
+    """Each showing in its last version; nulls are lowest in the order of structs."""
+    version = F.struct("loaded_at", "admissions", "theater_key", "movie_key", "time_key")
+    return wh.table("fact_screenings").groupBy("screening_key").agg(F.max(version).alias("last")).select("last.*")
+
+
 def theater_movie_screen_share(spark: SparkSession, root: str) -> DataFrame:
     """Each movie's share of a theater's showings and admissions per year.
 
@@ -462,10 +468,7 @@ def theater_movie_screen_share(spark: SparkSession, root: str) -> DataFrame:
     before the shuffle.
     """
     wh = Warehouse(spark, root)
-    # Nulls are lowest in the order of structs.
-    version = F.struct("loaded_at", "admissions", "theater_key", "movie_key", "time_key")
-    f = wh.table("fact_screenings").groupBy("screening_key").agg(F.max(version).alias("last")).select("last.*")
-    g = f.join(wh.days("year"), "time_key").groupBy("theater_key", "year", "movie_key").agg(
+    g = _showings(wh).join(wh.days("year"), "time_key").groupBy("theater_key", "year", "movie_key").agg(
         F.count("*").alias("showings"), F.sum("admissions").alias("admissions"))
     g = g.join(wh.dim("dim_theater", "theater_key"), "theater_key").join(wh.dim("dim_movie", "movie_key"), "movie_key")
     whole = Window.partitionBy("theater_key", "year")
@@ -473,3 +476,60 @@ def theater_movie_screen_share(spark: SparkSession, root: str) -> DataFrame:
         "theater_key", "year", "movie_key", "showings", "admissions",
         pct("showings", F.sum("showings").over(whole), scale=0).alias("screen_share_pct"),
         pct("admissions", F.sum("admissions").over(whole), scale=0).alias("admission_share_pct"))
+
+
+def theater_underreported_days(spark: SparkSession, root: str) -> DataFrame:
+    """Theater days on which more people were counted at the doors than the
+    theater reported, or none were reported."""
+    wh = Warehouse(spark, root)
+    day = ["theater_key", "full_date"]
+    doors = _showings(wh).join(wh.days("full_date"), "time_key").groupBy(*day).agg(F.sum("admissions").alias("door_admissions"))
+    doors = doors.filter("door_admissions > 0").join(wh.dim("dim_theater", "theater_key"), "theater_key")
+    ops = wh.table("fact_theater_operations").select("theater_key", "time_key", "attendance").join(wh.days("full_date"), "time_key")
+    reported = ops.groupBy(*day).agg(F.sum("attendance").alias("reported_attendance"))
+    missing = F.col("door_admissions") - F.coalesce("reported_attendance", F.lit(0))
+    return doors.join(reported, day, "left").filter(
+        F.col("reported_attendance").isNull() | (F.col("reported_attendance") < F.col("door_admissions"))).select(
+        *day, "door_admissions", "reported_attendance", missing.alias("missing"))
+
+
+def theater_overbooking_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days per theater and month with readings above 100 percent, and whether
+    more people came than the theater has seats or the sensor was wrong."""
+    wh = Warehouse(spark, root)
+    f = wh.table("fact_theater_operations").filter("capacity_pct > 100").select("theater_key", "time_key", "capacity_pct", "attendance")
+    # The highest and lowest attendance of a day tell whether any was above or within the seats.
+    days = f.join(wh.days("full_date"), "time_key").groupBy("theater_key", "full_date").agg(
+        F.max("capacity_pct").alias("capacity"), F.max("attendance").alias("most"), F.min("attendance").alias("least"))
+    days = days.join(wh.dim("dim_theater", "theater_key"), "theater_key").join(
+        wh.dim("dim_theater_seating", "theater_key", "daily_seats"), "theater_key", "left")
+    over, within = (F.coalesce(x, F.lit(False)) for x in (F.col("most") > F.col("daily_seats"), F.col("least") <= F.col("daily_seats")))
+    return days.groupBy("theater_key", F.trunc("full_date", "MM").alias("month_start")).agg(
+        F.count("*").alias("over_days"), F.count_if(over).alias("overbooked_days"),
+        F.count_if(~over & within).alias("sensor_fault_days"), F.count_if(~over & ~within).alias("unclear_days"),
+        F.max("capacity").alias("max_capacity_pct"))
+
+
+def city_seat_use(spark: SparkSession, root: str) -> DataFrame:
+    """Seats offered and sold and revenue per seat of each city and year, large
+    venues weighing more.  A theater's reports are summed before its seats are
+    looked up."""
+    wh = Warehouse(spark, root)
+    f = wh.table("fact_theater_operations").filter("capacity_pct is not null and revenue_est is not null")
+    f = f.select("theater_key", "time_key", "capacity_pct", "revenue_est").join(wh.days("year"), "time_key")
+    g = f.groupBy("theater_key", "year").agg(F.count("*").alias("reports"), F.sum("capacity_pct").alias("capacity"),
+                                             F.sum("revenue_est").alias("revenue"))
+    city = wh.table("dim_theater").filter(F.col("location_city").isNotNull()).select(
+        "theater_key", clean_name("location_city").alias("city"))
+    seats = wh.table("dim_theater_seating").filter("daily_seats > 0").select("theater_key", "daily_seats")
+    g = g.join(wh.sized("dim_theater", city), "theater_key").join(wh.sized("dim_theater_seating", seats), "theater_key")
+    # Percent with two decimals times seats: 10,000 of these are one seat.
+    sold = unscaled("capacity", 2) * F.col("daily_seats")
+    g = g.groupBy("city", "year").agg(
+        F.count("*").alias("theaters"), F.sum(F.col("reports") * F.col("daily_seats")).alias("seats_offered"),
+        F.sum(sold).cast("decimal(38,0)").alias("sold"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    offered = unscaled("seats_offered", 0)
+    return g.select(
+        "city", "year", "theaters", "seats_offered", round_div(F.col("sold"), F.lit(10_000), 2).alias("seats_sold"),
+        round_div(F.col("sold"), offered * 100, 2).cast("double").alias("seat_use_pct"),
+        round_div(unscaled("revenue", 2), offered * 100, 2).cast("double").alias("revenue_per_seat"))

@@ -52,6 +52,12 @@ PRESUMMED = [
     "sector_company_ranks",
     "company_margin_trend",
     "premiere_venue_lift",
+    "theater_underreported_days",
+    "theater_overbooking_days",
+    "city_seat_use",
+    "box_office_cube",
+    "market_growth_drivers",
+    "company_restatement_impact",
     "theater_movie_screen_share",
 ]
 
