@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import areas, booking, box_office, industry, learning, markets, publishing, quality, search, theaters
-from marquee.streaming import jobs, merge
+from marquee.streaming import incremental, jobs, merge
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -94,6 +94,7 @@ REPORTS: dict[str, Report] = {
     "stream_city_month_operations": jobs.stream_city_month_operations,
     "stream_top_movies_by_market_year": jobs.stream_top_movies_by_market_year,
     "stream_fact_quarantine": jobs.stream_fact_quarantine,
+    "warehouse_incremental_run": incremental.warehouse_incremental_run,
     "market_year_summary_upsert": merge.market_year_summary_upsert,
     "content_type_classifier": learning.content_type_classifier,
     "market_revenue_forecast": learning.market_revenue_forecast,

@@ -23,7 +23,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.storage import publish, read_if_written, shared_dir
+from marquee.sources.storage import append_rows, publish, read_if_written, shared_dir
 from marquee.sources.warehouse import table_path
 
 STEP = "run string, name string, folder string, row_count long"
@@ -82,7 +82,7 @@ class Run:
         if name not in self.tables:
             folder = f"{self.store}/{self.name}/{name}-{uuid.uuid4().hex[:8]}"
             rows = publish(make(), folder).count()
-            self._add("steps", [(self.name, name, folder, rows)], STEP)
+            append_rows(self.spark, [(self.name, name, folder, rows)], STEP, f"{self.store}/steps")
             self.tables[name] = folder, rows
         return self.spark.read.parquet(self.tables[name][0])
 
@@ -90,13 +90,9 @@ class Run:
         """Put this run's tables in place of the released ones."""
         tables = [(name, *rest) for name, rest in self.tables.items()]
         now = self.spark.range(1).select(F.current_timestamp()).first()[0]
-        self._add("releases", [(self.name, self.inputs, now, tables)], RELEASE)
+        append_rows(self.spark, [(self.name, self.inputs, now, tables)], RELEASE, f"{self.store}/releases")
         return Release(self.spark, self.tables)
 
-    def _add(self, name: str, rows: list[tuple], kind: str):
-        """One file that appears as a whole, so readers see all or nothing."""
-        self.spark.createDataFrame(rows, kind).coalesce(1).write.mode("append").parquet(f"{self.store}/{name}")
-
 
 def publish_report(spark: SparkSession, root: str, name: str, inputs: list[str], make: Callable[[], DataFrame],
                    store: str | None = None) -> DataFrame:

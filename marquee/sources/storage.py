@@ -52,6 +52,12 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def append_rows(spark: SparkSession, rows: list[tuple], kind: str, path: str):
+    """Add a few rows to the table at ``path`` as one file, which appears as a
+    whole: readers see all of the rows or none."""
+    spark.createDataFrame(rows, kind).coalesce(1).write.mode("append").parquet(path)
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is written there yet."""
     try:

@@ -163,6 +163,12 @@ class Warehouse:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> "Warehouse":
+        """The same warehouse with other rows for some of its tables."""
+        other = Warehouse(self.spark, self.root, self.broadcast_max_rows)
+        other._tables, other._small = {**self._tables, **tables}, dict(self._small)
+        return other
+
     def dim(self, name: str, *columns: "str | Column") -> DataFrame:
         """Projected dimension, marked for broadcast when its size allows."""
         df = self.table(name)
