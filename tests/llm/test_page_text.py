@@ -41,6 +41,25 @@ def test_article_elements_are_a_hint_only():
     assert main_text(f"<body><div>{story}</div>{teaser}</body>") == text
 
 
+def test_nothing_of_an_article_in_parts_is_lost():
+    a, b, c = (f"{PROSE} {x}" for x in ("One.", "Two.", "Three."))
+    pages = {
+        f"<div>{a}</div><div>{b}</div><div>{c}</div>": [a, b, c],
+        f"<div><h2>First</h2><p>{a}</p></div><div><h2>Second</h2><p>{b}</p></div>": ["First", a, "Second", b],
+        f"<div><h1>Head</h1><p>{a}</p><table><tr><td>1</td><td>2</td></tr></table><p>{b}</p></div>": ["Head", a, "1 2", b],
+        f'<div><h1>Head</h1><p>{a}</p><div class="quote">Brief quote.</div><p>{b}</p></div>': ["Head", a, "Brief quote.", b],
+        f'<article><p>{a}</p><p class="share-text">{b}</p><section id="related-work"><h2>Work</h2><p>{c}</p></section></article>':
+            [a, b, "Work", c],
+        f"<head><title>T</title><p>{a}": [a],
+    }
+    for html, lines in pages.items():
+        assert main_text(html).split("\n") == lines
+        if not html.startswith("<head>"):
+            menu = "<nav>" + "".join(f'<a href="/{i}">Link {i}</a> ' for i in range(9)) + "</nav>"
+            page = f"<html><head><title>T</title></head><body>{menu}{html}<footer>Made by us.</footer></body></html>"
+            assert main_text(page).split("\n") == lines
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep"
     html = [None, "", " ", "plain text", "<p>", "<script>x", "<p>a<p>b", deep, "<p>" + "word " * 200000, "<![x", "</p></b>x"]
