@@ -1,14 +1,9 @@
-"""Connected components of records linked through shared keys.
+"""Connected components of a graph given as an edge table or as groups.
 
-Records ``node`` belong to zero or more link groups ``group`` (e.g. "same
-source id").  Two records are connected when they share a group, and
-components follow links to any depth.  Links are never expanded into record
-pairs: a group of a million records stays a million memberships.
-
-Each round is two aggregations (min label per group, then min label per
-record), so a huge group is reduced on the map side rather than in one
-task.  Labels only decrease, so the loop ends; the round's labels are
-checkpointed to shared storage to cut lineage.
+Each round points every node's larger neighbours, then every node and its
+smaller neighbours, at the smallest node seen.  The graph shrinks to stars in
+about log(n) rounds however long its chains are.  A node with many neighbours
+is reduced by a partial aggregation, never gathered.
 """
 
 from __future__ import annotations
@@ -16,26 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import broadcast_if_small
-from marquee.sources.storage import materialize
+from marquee.sources.storage import new_path, publish
+
+
+def _pointed(edges: DataFrame) -> DataFrame:
+    return edges.where("node <> root").distinct()
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "group",
-                         broadcast_max_rows: int = 2_000_000) -> DataFrame:
-    """``(node, component)``: the component label is the smallest node key of
-    the component.  ``nodes`` has column ``node``; ``memberships`` has
-    ``node`` and ``group``."""
-    links = materialize(memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct())
-    labels = materialize(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct())
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` from edges ``(a, b)``: the smallest node of each
+    node's component, for all nodes but the roots."""
+    spark = edges.sparkSession
+    stars = _pointed(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
+    stars = publish(stars, new_path(spark, "components"))
+    before = None
     while True:
-        group_label = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        group_label, _ = broadcast_if_small(group_label, broadcast_max_rows)
-        offered = links.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
-        new = (
-            labels.join(offered, "node", "left")
-            .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("new_label"))
-        )
-        new = materialize(new)
-        if new.filter(F.col("new_label") < F.col("label")).limit(1).count() == 0:
-            return new.select(F.col("node").alias(node), F.col("new_label").alias("component"))
-        labels = new.select("node", F.col("new_label").alias("label"))
+        mark = tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
+        if mark == before or not mark[0]:
+            return stars
+        before = mark
+        both = stars.unionAll(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
+        large = _pointed(both.where("root > node").join(least, "node").select(F.col("root").alias("node"),
+                                                                                F.col("low").alias("root")))
+        large = publish(large, new_path(spark, "components"))
+        low = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = large.join(low, "node")
+        small = small.select(F.col("root").alias("node"), F.col("low").alias("root")).unionAll(
+            low.select("node", F.col("low").alias("root")))
+        stars = publish(_pointed(small), new_path(spark, "components"))
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """``(node, component)`` for records that are connected when they share a
+    group; the component is its smallest node.
+
+    ``memberships`` has a row for each record and group.  All members of a group
+    are linked to its smallest one, so a group of a million records has a million
+    links and no pairs.
+    """
+    links = memberships.select(F.col(node).alias("a"), F.col(group).alias("group")).where("group is not null").distinct()
+    lowest = links.groupBy("group").agg(F.min("a").alias("b"))
+    roots = components(links.join(lowest, "group").select("a", "b"))
+    return nodes.select(F.col(node).alias("node")).distinct().join(roots, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("root", "node").alias("component"))

@@ -282,7 +282,11 @@ def market_share_shift(spark: SparkSession, root: str) -> DataFrame:
     r0, t0 = unscaled("prior_revenue", 2), unscaled("prior_total", 2)
     share = round_div(r1, t1, 4, mult=100)
     prior_share = round_div(r0, t0, 4, mult=100)
-    change = F.when(share.isNotNull() & prior_share.isNotNull(), round_div(r1 * t0 - r0 * t1, t1 * t0, 4, mult=100))
+    # Exact while the products have room for the digits of the result.
+    room = t1.cast("double") * t0.cast("double") < 1e31
+    exact = F.when(room, round_div(r1 * t0 - r0 * t1, t1 * t0, 4, mult=100).cast("double"))
+    near = F.round((r1.cast("double") / t1.cast("double") - r0.cast("double") / t0.cast("double")) * 100, 4)
+    change = F.when(share.isNotNull() & prior_share.isNotNull(), F.coalesce(exact, near))
     return g.select("market_name", "year", "revenue", share.cast("double").alias("share_pct"),
                     prior_share.cast("double").alias("prior_share_pct"),
                     change.cast("double").alias("share_change_pts"))
@@ -302,13 +306,14 @@ def daily_box_office_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_movies_by_market_year(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct movies per market and year (fixed
-    memory per group, mergeable partial sketches) with exact row counts."""
+def approx_distinct_movies_by_market_year(spark: SparkSession, root: str, log2_size: int = 14) -> DataFrame:
+    """Estimate of distinct movies per market and year from sketches of bounded
+    size, with exact row counts.  Small groups are counted nearly exactly; large
+    ones have a standard error of about 0.7 percent."""
     wh = Warehouse(spark, root)
     f = wh.movie_facts(movie=(), market=(), day=("year",))
     return f.groupBy("market_key", "year").agg(
-        F.approx_count_distinct("movie_key", rsd).cast("double").alias("distinct_movies_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("movie_key", log2_size)).cast("double").alias("distinct_movies_est"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -30,6 +30,8 @@ def _norm(v):
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, Decimal) and isinstance(b, Decimal):
+        return a == b
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None

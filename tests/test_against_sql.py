@@ -9,12 +9,17 @@ from marquee.sources.warehouse import BROADCAST_ROWS_CONF
 from tests.compare import assert_same_rows, duckdb_rows
 
 
+# Reports that return the first rows of a sorted table, in that order.
+SORTED = ["top_movies_by_market_year", "market_revenue_growth", "city_next_period_rise", "hybrid_movie_search_rank",
+          "hybrid_movie_search_rank_dedup"]
+
+
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_sql(spark, sf001, name):
     df = REPORTS[name](spark, sf001)
     rows = df.collect()
     oracle = duckdb_rows(sf001, reference_sql(name))
-    assert_same_rows(rows, df.columns, oracle)
+    assert_same_rows(rows, df.columns, oracle, ordered=name in SORTED)
 
 
 @pytest.mark.parametrize("name", sql_names())
