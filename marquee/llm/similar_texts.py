@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_of
-from marquee.llm.components import components
+from marquee.operators.components import components
 from marquee.llm.tokens import mix, window_hashes, word_hashes
 from marquee.sources.storage import new_path, publish
 

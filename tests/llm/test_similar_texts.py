@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from marquee.llm import similar_texts
-from marquee.llm.components import components
+from marquee.operators.components import components
 from tests.llm.rows import corpus, odd_texts, prose, words_of
 
 
