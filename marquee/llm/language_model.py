@@ -1,7 +1,8 @@
 """Score texts with a language model trained on the corpus.
 
 The model is a probabilistic suffix tree over words.  A state is the end of
-what was read so far, up to two words and not beyond the text's start.  A
+what was read so far, up to a given number of words and not beyond the text's
+start.  A
 longer state is kept only where the next word is distributed differently
 enough from what its own ending predicts, and its distribution is smoothed
 with that of its longest kept ending.  A single word's count is smoothed with
@@ -31,7 +32,7 @@ from marquee.llm.columns import text_of
 from marquee.llm.tokens import join_hashes, text_bytes, word_hashes
 from marquee.sources.storage import new_path, publish
 
-#: Longest contexts, in words and in bytes of a word.
+#: Longest contexts unless others are asked for, in words and in bytes of a word.
 WORDS_BACK = 2
 BYTES_BACK = 7
 FOLDS = 10
@@ -205,7 +206,7 @@ def _merged(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
                    new_path(spark, "model-values"))
 
 
-def train_spelling(words: DataFrame) -> DataFrame:
+def train_spelling(words: DataFrame, bytes_back: int = BYTES_BACK) -> DataFrame:
     """Values of runs of bytes, fitted to ``(word, n)``."""
     spark = words.sparkSession
     words = words.where("n > 0").select(F.col("word").alias("text"), "n")
@@ -221,8 +222,8 @@ def train_spelling(words: DataFrame) -> DataFrame:
     single = [(i, counts.get(i, 0), float(np.log((counts.get(i, 0) + 0.5) / (total + 128)))) for i in range(256)]
     shorter = spark.createDataFrame(single, "key long, n long, log_p double")
     parts = [shorter.select("key", F.col("n").alias("uses"), F.col("log_p").alias("value"))]
-    found = count_runs(words, byte_line, range(1, BYTES_BACK + 1))
-    for k in range(1, BYTES_BACK + 1):
+    found = count_runs(words, byte_line, range(1, bytes_back + 1))
+    for k in range(1, bytes_back + 1):
         shorter, part = grow(found.where(F.col("level") == k), shorter)
         parts.append(part)
     return _merged(spark, parts)
@@ -298,14 +299,19 @@ def sum_values(items: DataFrame, table: DataFrame, line_of: Callable, back: int,
     return out
 
 
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_back: int = WORDS_BACK,
+                    bytes_back: int = BYTES_BACK) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score)`` of every row.
 
     Tokens are the words, with A-Z as a-z, and one end.  Nine tenths of the
     documents train; ``base_score`` is that of single tokens by their smoothed
     training counts, ``score`` the model's; both are decimal logarithms.  A
-    null text is empty and has the end alone.
+    null text is empty and has the end alone; repeated rows are scored each.
+
+    Contexts of up to ``words_back`` words, and of up to ``bytes_back`` bytes
+    inside a word, are tested for divergence.  Longer ones cost one more pass over
+    the texts each.
     """
     spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
@@ -325,15 +331,15 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             log_p = smoothed(b["n"].to_numpy(), b["value"].to_numpy() / np.log(10), tokens, distinct) * np.log(10)
             yield pa.RecordBatch.from_arrays([b["row"], b["n"], pa.array(log_p)], ["key", "n", "log_p"])
 
-    spelled = sum_values(words.mapInArrow(named, "row long, n long, text binary"), train_spelling(words), byte_line, BYTES_BACK)
+    spelled = sum_values(words.mapInArrow(named, "row long, n long, text binary"), train_spelling(words, bytes_back), byte_line, bytes_back)
     shorter = publish(spelled.select("row", "n", "value").mapInArrow(scored, "key long, n long, log_p double"), new_path(spark, "model-scores"))
     parts = [shorter.select("key", F.col("n").alias("uses"), "n", F.col("log_p").alias("value"))]
     training = rows.where(~F.col("held_out")).select("text", F.lit(1).cast("long").alias("n"))
-    for k in range(1, WORDS_BACK + 1):
+    for k in range(1, words_back + 1):
         sieve = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= MIN_COUNT)))
         shorter, part = grow(count_runs(training, word_line, range(k, k + 1), sieve), shorter)
         parts.append(part)
-    out = sum_values(rows, _merged(spark, parts), word_line, WORDS_BACK, n_all)
+    out = sum_values(rows, _merged(spark, parts), word_line, words_back, n_all)
     return out.select("doc_id", "held_out", F.col("size").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
                       F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
                       (F.col("value") / F.lit(float(np.log(10)))).alias("score"))

@@ -99,11 +99,12 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int = 80
     """Fit to documents rated in ``ratings`` (``doc_id``, ``grade`` from 0).
 
     At most ``max_rows`` ratings are used, picked by hash of the id; their
-    features are fitted on the Spark driver.  Null ratings are left out.
+    features are fitted on the Spark driver.  Null ratings and grades outside 0 to
+    ``n_grades - 1`` are left out.
     Without any rating, all grades below the top are held unlikely or likely
     alike and the weights are 0.
     """
-    rated = (ratings.where("doc_id is not null and grade is not null").select("doc_id", "grade").distinct()
+    rated = (ratings.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, n_grades - 1)).select("doc_id", "grade").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rows))
     known = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(rated), "doc_id")
 

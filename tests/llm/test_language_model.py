@@ -103,5 +103,27 @@ def test_order_of_words_matters(spark):
     assert rows[60]["score"] > rows[61]["score"] + 3
 
 
+def test_longer_contexts_can_be_asked_for(spark):
+    """What follows "x y" depends on the word before them."""
+    rng = random.Random(18)
+    texts = [" ".join(w for _ in range(20) for w in rng.choice(["red x y apple", "old x y fig", "tall x y tree"]).split()) for _ in range(60)]
+    texts += ["red x y apple old x y fig", "red x y fig old x y apple"]
+    docs = corpus(spark, texts)
+    gap = {}
+    for back in (1, 3):
+        rows = {r["doc_id"]: r["score"] for r in score_documents(docs, words_back=back, bytes_back=2).collect()}
+        gap[back] = rows[60] - rows[61]
+    assert abs(gap[1]) < 0.5 and gap[3] > 2
+
+
+def test_very_long_and_repeated_texts(spark):
+    rng = random.Random(19)
+    long = composed(rng, 40_000)
+    docs = corpus(spark, ["a few words", long, None]).union(corpus(spark, ["a few words"]))
+    rows = score_documents(docs, bytes_back=2).collect()
+    assert sorted((r["doc_id"], r["n_tokens"]) for r in rows) == [(0, 4), (0, 4), (1, 40_001), (2, 1)]
+    assert len({r["score"] for r in rows if r["doc_id"] == 0}) == 1
+
+
 def test_no_documents(spark):
     assert score_documents(corpus(spark, ["x"]).where("false")).count() == 0

@@ -20,7 +20,7 @@ def test_held_out_grades_are_told_apart(spark):
     grades = [rng.choice([0, 1, 2, 2]) for _ in range(1200)]
     texts = [graded(rng, g) for g in grades] + odd_texts()
     docs = corpus(spark, texts, extra=True)
-    ratings = spark.createDataFrame([(i, g) for i, g in enumerate(grades[:800])] + [(None, 1), (3, None)],
+    ratings = spark.createDataFrame([(i, g) for i, g in enumerate(grades[:800])] + [(None, 1), (3, None), (4, 3), (5, -1)],
                                     "doc_id long, grade int")
     rows = {r["doc_id"]: r for r in rate(docs, train(docs, ratings, 3)).collect()}
     assert len(rows) == len(texts)
