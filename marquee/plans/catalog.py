@@ -101,6 +101,7 @@ REPORTS: dict[str, Report] = {
     "theater_attendance_forecast": learning.theater_attendance_forecast,
     "market_booking_recommendations": booking.market_booking_recommendations,
     "discovered_theme_demand": learning.discovered_theme_demand,
+    "movie_opening_forecast": learning.movie_opening_forecast,
     "market_demand_segments": learning.market_demand_segments,
 }
 
