@@ -44,8 +44,7 @@ def area_source_table(wh: Warehouse) -> DataFrame:
 def area_source_signal(spark: SparkSession, root: str) -> DataFrame:
     """The per-source area-year table that the area reports combine, written
     for reuse."""
-    inputs = ["fact_movie_performance", "dim_market", "fact_theater_operations", "dim_theater", "dim_time"]
-    return publish_report(spark, root, "area_source_signal", inputs, lambda: area_source_table(Warehouse(spark, root)))
+    return publish_report(spark, root, "area_source_signal", lambda: area_source_table(Warehouse(spark, root)))
 
 
 def _combined(src: DataFrame) -> DataFrame:

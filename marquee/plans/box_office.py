@@ -31,9 +31,7 @@ from marquee.sources.warehouse import Warehouse
 def top_movies_by_market_year(spark: SparkSession, root: str, n: int = 5, limit: int = 100) -> DataFrame:
     """Top ``n`` movies by revenue in each market and year as a formatted report
     (first ``limit`` rows), written in place of its last version."""
-    inputs = ["fact_movie_performance", "dim_movie", "dim_market", "dim_time"]
-    return publish_report(spark, root, "top_movies_by_market_year", inputs,
-                          lambda: top_movies(Warehouse(spark, root), n, limit))
+    return publish_report(spark, root, "top_movies_by_market_year", lambda: top_movies(Warehouse(spark, root), n, limit))
 
 
 def top_movies(wh: Warehouse, n: int, limit: int) -> DataFrame:

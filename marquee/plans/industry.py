@@ -157,8 +157,7 @@ def company_quarter_gaps(spark: SparkSession, root: str) -> DataFrame:
 def industry_filing_current_version(spark: SparkSession, root: str) -> DataFrame:
     """The current version of each company filing, written in place of the last
     such table."""
-    return publish_report(spark, root, "industry_filing_current_version", ["fact_industry_metrics"],
-                          lambda: current_filings(Warehouse(spark, root)))
+    return publish_report(spark, root, "industry_filing_current_version", lambda: current_filings(Warehouse(spark, root)))
 
 
 def current_filings(wh: Warehouse) -> DataFrame:

@@ -58,8 +58,7 @@ def region_demand_per_capita(spark: SparkSession, root: str) -> DataFrame:
 def box_office_cube(spark: SparkSession, root: str) -> DataFrame:
     """Box office by every mix of year, region, content type and rating with all
     subtotals, written for dashboards.  Attributes that a row sums over are null."""
-    inputs = ["fact_movie_performance", "dim_movie", "dim_market", "dim_market_profile", "dim_time"]
-    return publish_report(spark, root, "box_office_cube", inputs, lambda: cube_rows(Warehouse(spark, root)))
+    return publish_report(spark, root, "box_office_cube", lambda: cube_rows(Warehouse(spark, root)))
 
 
 def cube_rows(wh: Warehouse) -> DataFrame:

@@ -143,8 +143,7 @@ def theater_year_table(wh: Warehouse) -> DataFrame:
 def theater_year_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The theater-year operations table read by the benchmark reports, written
     for reuse."""
-    return publish_report(spark, root, "theater_year_metrics", ["fact_theater_operations", "dim_theater", "dim_time"],
-                          lambda: theater_year_table(Warehouse(spark, root)))
+    return publish_report(spark, root, "theater_year_metrics", lambda: theater_year_table(Warehouse(spark, root)))
 
 
 def _benchmarks(ty: DataFrame) -> "Row":

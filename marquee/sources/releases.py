@@ -17,6 +17,7 @@ The folders of earlier releases stay, since readers may still use them.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.storage import append_rows, publish, read_if_written, shared_dir
-from marquee.sources.warehouse import table_path
 
 STEP = "run string, name string, folder string, row_count long"
 RELEASE = "run string, inputs string, released_at timestamp, tables array<struct<name string, folder string, row_count long>>"
@@ -88,16 +88,20 @@ class Run:
 
     def release(self) -> Release:
         """Put this run's tables in place of the released ones."""
-        tables = [(name, *rest) for name, rest in self.tables.items()]
-        now = self.spark.range(1).select(F.current_timestamp()).first()[0]
-        append_rows(self.spark, [(self.name, self.inputs, now, tables)], RELEASE, f"{self.store}/releases")
+        _release(self.spark, self.store, self.name, self.inputs, self.tables)
         return Release(self.spark, self.tables)
 
 
-def publish_report(spark: SparkSession, root: str, name: str, inputs: list[str], make: Callable[[], DataFrame],
-                   store: str | None = None) -> DataFrame:
-    """Write one report on the tables ``inputs`` of the warehouse at ``root`` in
-    place of its last version, and return it as written."""
-    run = Run(spark, store or default_store(spark, root, name), [table_path(root, t) for t in inputs])
-    run.table(name, make)
-    return run.release().table(name)
+def publish_report(spark: SparkSession, root: str, name: str, make: Callable[[], DataFrame], store: str | None = None) -> DataFrame:
+    """Write one report on the warehouse at ``root`` in place of its last
+    version, and return it as written."""
+    store = store or default_store(spark, root, name)
+    folder = f"{store}/{name}-{uuid.uuid4().hex[:8]}"
+    written = publish(make(), folder)
+    _release(spark, store, uuid.uuid4().hex, "", {name: (folder, written.count())})
+    return written
+
+
+def _release(spark: SparkSession, store: str, run: str, inputs: str, tables: Mapping[str, tuple[str, int]]):
+    rows = [(name, *rest) for name, rest in tables.items()]
+    append_rows(spark, [(run, inputs, dt.datetime.now(dt.timezone.utc), rows)], RELEASE, f"{store}/releases")

@@ -56,10 +56,12 @@ class IncrementalWarehouse:
         self.run = last["run"] if last else 0
         self.taken_until: dt.datetime | None = last["taken_until"] if last else None
         self.parts = [Part(*p) for p in last["parts"]] if last else []
+        times = [self.source.table(n).agg(F.min("loaded_at"), F.max("loaded_at")).first() for n in FACTS]
+        self.first, self.newest = (pick((t for t in column if t), default=None) for pick, column in zip((min, max), zip(*times)))
 
     def take_in(self, until: dt.datetime | None = None):
         """One run over the rows that arrived before ``until`` (all, if None)."""
-        newest = max((t for (t,) in (self.source.table(n).agg(F.max("loaded_at")).first() for n in FACTS) if t), default=None)
+        newest = self.newest
         end = until if until and newest and until <= newest else newest
         parts = [p for p in self.parts if not p.open]
         new: list[Part] = []
@@ -129,9 +131,7 @@ def warehouse_incremental_run(spark: SparkSession, root: str, store: str | None
     """
     kept = IncrementalWarehouse(spark, root, store or new_path(spark, "incremental-warehouse"))
     if splits is None:
-        times = [kept.source.table(n).agg(F.min("loaded_at"), F.max("loaded_at")).first() for n in FACTS]
-        known = [t for pair in times for t in pair if t]
-        splits = [dt.datetime(y + 1, 1, 1) for y in range(min(known).year, max(known).year)] if known else []
+        splits = [dt.datetime(y + 1, 1, 1) for y in range(kept.first.year, kept.newest.year)] if kept.first else []
     for end in sorted(splits):
         if kept.taken_until is None or end > kept.taken_until:
             kept.take_in(end)
