@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.llm.neighbours import Forest, nearest_neighbours
 
