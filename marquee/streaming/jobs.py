@@ -6,20 +6,24 @@ files are present with an ``availableNow`` trigger; the same call resumes
 from the checkpoint after a stop.  No watermark is set: late rows, however
 late, update their old group.
 
-Aggregates are emitted in complete mode and written through
-:class:`VersionedTable`, so each result version is the whole, current table
-and a replayed batch is never counted twice.
+Small aggregates are emitted in complete mode and written through
+:class:`VersionedTable`, so each result version is the whole, current table.
+The leaderboard keeps a sum for every movie, so it emits changed sums only and
+replaces years of a :class:`YearlyTable`.  A replayed batch is never counted
+twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marquee.functions.columns import clean_name, money_sum
-from marquee.sources.storage import new_path
+from marquee.operators.windows import top_n_per_group
+from marquee.sources.storage import materialize, new_path
 from marquee.sources.warehouse import Warehouse
-from marquee.streaming.sources import VersionedTable, read_stream, run_to_end
+from marquee.streaming.sources import VersionedTable, YearlyTable, read_stream, run_to_end
 
 
 def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -27,9 +31,9 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
     return out, checkpoint or f"{out}/_checkpoint"
 
 
-def _run_complete(agg: DataFrame, table: VersionedTable, checkpoint: str, finish=None) -> DataFrame:
+def _run_complete(agg: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write(finish(batch) if finish else batch, batch_id)
+        table.write(batch, batch_id)
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -77,8 +81,8 @@ def stream_top_movies_by_market_year(spark: SparkSession, root: str, n: int = 5,
                                      checkpoint: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Live leaderboard of the ``n`` top-grossing movies per market and
-    year.  Per-movie sums are streaming state; the ranking is a batch step on
-    each emitted version."""
+    year.  Per-movie sums are streaming state.  Each batch emits those that
+    changed, and only the years they fall in are written and ranked anew."""
     wh = Warehouse(spark, root)
     out, checkpoint = _paths(spark, "stream-top-movies", out, checkpoint)
     facts = read_stream(spark, root, "fact_movie_performance", max_files_per_trigger)
@@ -86,12 +90,21 @@ def stream_top_movies_by_market_year(spark: SparkSession, root: str, n: int = 5,
               .join(wh.dim("dim_movie", "movie_key"), "movie_key"))
     agg = joined.groupBy("year", "market_key", "movie_key").agg(money_sum("box_office_rev").alias("revenue"))
 
-    def leaderboard(batch: DataFrame) -> DataFrame:
-        w = Window.partitionBy("year", "market_key").orderBy(F.col("revenue").desc())
-        ranked = batch.filter(F.col("revenue") > 0).select("*", F.dense_rank().over(w).alias("revenue_rank"))
-        return ranked.filter(F.col("revenue_rank") <= n)
-
-    return _run_complete(agg, VersionedTable(spark, out), checkpoint, finish=leaderboard)
+    totals = YearlyTable(spark, f"{out}/totals", agg.schema)
+    board = YearlyTable(spark, f"{out}/board", StructType([*agg.schema, StructField("revenue_rank", IntegerType())]))
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        years = [r["year"] for r in changed.select("year").distinct().collect()]
+        others = totals.read(years).join(changed, ["year", "market_key", "movie_key"], "left_anti")
+        totals.write(others.unionByName(changed), years, batch_id)
+        ranked = top_n_per_group(totals.read(years).where("revenue > 0"), ["year", "market_key"], [F.desc("revenue")], n,
+                                 rank_col="revenue_rank")
+        board.write(ranked, years, batch_id)
+
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+    return board.read()
 
 
 STATUSES = ("orphan_movie", "orphan_market", "orphan_time", "null_measure", "valid")

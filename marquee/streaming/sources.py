@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from marquee.sources.storage import read_if_written
+from marquee.sources.storage import append_rows, read_if_written
 from marquee.sources.warehouse import SCHEMAS, table_path
 
 
@@ -70,6 +72,42 @@ class VersionedTable:
         return self.spark.read.parquet(latest)
 
 
+class YearlyTable:
+    """A table of which each micro-batch replaces only the years it touched.
+
+    The new rows of those years are written to a fresh folder, and one commit
+    row per year then names it, all in one file.  A replayed batch that was
+    committed writes nothing.  Readers take each year from its latest commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, years: list[int], batch_id: int) -> None:
+        commits = read_if_written(self.spark, f"{self.path}/_commits")
+        if not years or commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        folder = f"{self.path}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy("year").parquet(folder)
+        append_rows(self.spark, [(batch_id, year, folder) for year in years], "batch_id long, year int, folder string",
+                    f"{self.path}/_commits")
+
+    def read(self, years: list[int] | None = None) -> DataFrame:
+        """The current rows, of some years only if these are given."""
+        commits = read_if_written(self.spark, f"{self.path}/_commits")
+        held = defaultdict(list)
+        if commits is not None:
+            latest = commits.groupBy("year").agg(F.max_by("folder", "batch_id").alias("folder"))
+            for year, folder in (latest if years is None else latest.where(F.col("year").isin(years))).collect():
+                held[folder].append(year)
+        out = self.spark.createDataFrame([], self.schema)
+        for folder, own in sorted(held.items()):
+            out = out.unionByName(self.spark.read.schema(self.schema).parquet(folder).where(F.col("year").isin(own)))
+        return out
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything present."""
     query.awaitTermination()

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import tempfile
+from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -82,6 +83,38 @@ def test_leaderboard_and_quarantine(spark):
     assert status["orphan_movie"] == sum(1 for r in facts if r[0] == 99)
 
 
+def test_leaderboard_over_several_batches_and_a_restart(spark):
+    """Some revenues are negative, so leaders fall back and others follow."""
+    facts = _facts(seed=12)
+    multi = write_warehouse(spark, DIMS)
+    path, size = table_path(multi, "fact_movie_performance"), len(facts) // 3 + 1
+    out = tempfile.mkdtemp(prefix="marquee-stream-") + "/board"
+
+    def arrive(i):
+        rows = facts[i * size:(i + 1) * size]
+        spark.createDataFrame(rows, SCHEMAS["fact_movie_performance"]).coalesce(1).write.mode("append").parquet(path)
+
+    def board(**where):
+        rows = stream_top_movies_by_market_year(spark, multi, n=2, max_files_per_trigger=1, **where).collect()
+        return sorted((r["year"], r["market_key"], r["revenue_rank"], r["movie_key"], r["revenue"]) for r in rows)
+
+    arrive(0)
+    arrive(1)
+    board(out=out)
+    arrive(2)
+    sums = defaultdict(Decimal)
+    for movie, day, market, revenue, _, _ in facts:
+        if movie != 99 and market:
+            sums[day // 10000, market, movie] += revenue or 0
+    expected = []
+    for (year, market, movie), revenue in sums.items():
+        above = {v for (y, k, _), v in sums.items() if (y, k) == (year, market) and v > revenue}
+        if revenue > 0 and len(above) < 2:
+            expected.append((year, market, len(above) + 1, movie, revenue))
+    assert board(out=out) == sorted(expected)
+    assert board(out=out) == sorted(expected)
+
+
 def test_upsert_same_for_any_batch_size_and_resumes(spark):
     facts = _facts(seed=13)
     root = _root(spark, facts)
