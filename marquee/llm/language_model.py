@@ -18,19 +18,20 @@ in a table of bounded size that all tasks hold, the others by a join.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from marquee.llm.columns import text_of
-from marquee.llm.tokens import join_hashes, text_bytes, word_hashes
-from marquee.sources.storage import new_path, publish
+from marquee.llm.tokens import join_hashes, mix, text_bytes, word_hashes
+from marquee.sources.storage import new_path, publish, temporary_tables
 
 #: Longest contexts unless others are asked for, in words and in bytes of a word.
 WORDS_BACK = 2
@@ -40,11 +41,18 @@ FOLDS = 10
 MIN_COUNT = 8
 MIN_GAIN = 10.0
 SHARED_WORDS = 400_000
-FLUSH = 300_000
+FLUSH = 1_000_000
 RUNS = 4_000_000
 PART = 1000
-SIEVE_BITS = 27
-END = b""
+#: Buckets that the runs of one context go to.
+SPREAD = 16
+#: Documents are scored in so many portions, as looking up their rare runs takes
+#: more disk than the texts have.
+PORTIONS = 5
+#: Bits for each key of a filter, and the logarithm of the most bits it has.
+BITS_PER_KEY = 16
+SIEVE_BITS = 30
+END = ""
 
 
 def held_out(doc_id: str) -> Column:
@@ -55,22 +63,29 @@ def held_out(doc_id: str) -> Column:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training counts of words, 0 for those of held-out texts alone.  The
     end of a text counts as the empty word."""
-    counts: Counter = Counter()
+    counts: list[pa.Table] = []
 
     def flushed() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                         ["word", "n"])
+        sums = pa.concat_tables(counts).group_by("word").aggregate([("n", "sum")]).combine_chunks()
         counts.clear()
-        return out
+        return pa.RecordBatch.from_arrays([sums["word"].combine_chunks().cast(pa.string()).cast(pa.binary()),
+                                           sums["n_sum"].combine_chunks()], ["word", "n"])
 
     for batch in batches:
-        for text, held in zip(batch["text"], batch["held_out"].to_pylist()):
-            words = text.as_py().encode().lower().split()
-            words.append(END)
-            counts.update(dict.fromkeys(words, 0) if held else words)
-            if len(counts) > FLUSH:
+        for start in range(0, batch.num_rows, PART):
+            part = batch.slice(start, PART)
+            for held in (False, True):
+                texts = part["text"].filter(pc.equal(part["held_out"], held)).cast(pa.large_string())
+                found = pc.list_flatten(pc.ascii_split_whitespace(pc.ascii_lower(texts))).value_counts()
+                words, n = found.field("values"), found.field("counts")
+                some = pc.not_equal(words, "")  # white space at either end leaves empty parts
+                words = pa.concat_arrays([words.filter(some), pa.array([END] * min(len(texts), 1), pa.large_string())])
+                n = np.append(n.filter(some).to_numpy(), [len(texts)] * min(len(texts), 1)).astype(np.int64)
+                counts.append(pa.table({"word": words, "n": n * (not held)}))
+            if sum(len(x) for x in counts) > FLUSH:
                 yield flushed()
-    yield flushed()
+    if counts:
+        yield flushed()
 
 
 def word_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,36 +127,64 @@ def _long(x: np.ndarray) -> pa.Array:
 
 
 def _in_sieve(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64((1 << SIEVE_BITS) - 1)
+    slot = keys & np.uint64(64 * len(sieve) - 1)
     return sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
 def _sieve(table: DataFrame) -> np.ndarray:
-    """Bits of bounded number that are set for every key of the table, and for few
-    others while the table is small.  It only saves work."""
-    slot = F.col("key").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
+    """Bits that are set for every key of the table, and for few others.  Their
+    number follows the table's size up to a bound.  They only save work."""
+    n_bits = 1 << min(max(20, (BITS_PER_KEY * table.count()).bit_length()), SIEVE_BITS)
+    slot = F.col("key").bitwiseAND(F.lit(n_bits - 1))
     bits = table.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
     rows = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
+    out = np.zeros(n_bits >> 6, np.uint64)
     out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return out
 
 
-def _run_counts(line_of: Callable, levels: range, sieve=None) -> Callable:
-    """Counts of runs, by the number of symbols in their context."""
+def _combined(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First places of the different keys, in order, and the sums of their counts."""
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return order[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
+
+
+def _dealt(level: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row for each bucket, with the bucket's part of every column."""
+    order = np.argsort(bucket.astype(np.uint16), kind="stable")
+    sizes = np.bincount(bucket.astype(np.int64))
+    some = np.flatnonzero(sizes)
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes[some])]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(some, pa.int32()), pa.array(np.full(len(some), level, np.int32)),
+         *(pa.ListArray.from_arrays(ends, _long(x[order])) for x in columns.values())], ["bucket", "level", *columns])
+
+
+def _lists(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
+def _buckets(texts: DataFrame) -> int:
+    """Enough to deal what a part of the input yields to several groups."""
+    return min(8 * texts.rdd.getNumPartitions() + 16, 1 << 16)
+
+
+def _run_counts(line_of: Callable, levels: range, sieve, buckets: int) -> Callable:
+    """Counts of runs, by the number of symbols in their context.  Runs of a
+    context stand together, but those of a frequent one go to several buckets."""
     def flushed(held: list) -> Iterator[pa.RecordBatch]:
         for k in levels:
             mine = [x[1:] for x in held if x[0] == k]
-            if not mine:
+            if not sum(len(x[0]) for x in mine):
                 continue
             context, ending, n = (np.concatenate(x) for x in zip(*mine))
-            order = np.argsort(context >> np.uint64(32) << np.uint64(32) | (ending ^ ending << np.uint64(32)) >> np.uint64(32))
+            first, n = _combined(longer(context, ending), n)
+            context, ending = context[first], ending[first]
+            order = np.argsort(context)
             context, ending, n = context[order], ending[order], n[order]
-            first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (ending[1:] != ending[:-1])]))
-            if len(context):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), k, np.int32)), _long(context[first]), _long(ending[first]),
-                     pa.array(np.add.reduceat(n, first))], ["level", "context", "ending", "n"])
+            bucket = (mix(context) + mix(ending) % np.uint64(SPREAD)) % np.uint64(buckets)
+            yield _dealt(k, bucket, {"context": context, "ending": ending, "n": n})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -164,17 +207,25 @@ def _run_counts(line_of: Callable, levels: range, sieve=None) -> Callable:
     return run
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        keys = longer(*(b[c].to_numpy().view(np.uint64) for c in ("context", "ending")))
-        yield pa.RecordBatch.from_arrays([*b.columns, _long(keys)], [*b.schema.names, "key"])
+def _repeated(rows: pa.Table) -> pa.Table:
+    """Runs of a bucket that occur more than once."""
+    parts = []
+    for k in rows["level"].unique().to_pylist():
+        context, ending, n = _lists(rows.filter(pc.equal(rows["level"], k)), "context", "ending", "n")
+        keys = longer(context.view(np.uint64), ending.view(np.uint64))
+        first, n = _combined(keys, n)
+        first, n = first[n > 1], n[n > 1]
+        parts.append(pa.table({"level": pa.array(np.full(len(n), k, np.int32)), "context": context[first], "ending": ending[first],
+                               "n": n, "key": _long(keys[first])}))
+    return pa.concat_tables(parts)
 
 
 def count_runs(texts: DataFrame, line_of: Callable, levels: range, sieve=None) -> DataFrame:
     """Runs that ``(text, n)`` has more than once."""
-    kind = "level int, context long, ending long, n long"
-    found = texts.mapInArrow(_run_counts(line_of, levels, sieve), kind).groupBy("level", "context", "ending").agg(F.sum("n").alias("n"))
-    return publish(found.where("n > 1").mapInArrow(_keyed, kind + ", key long"), new_path(texts.sparkSession, "model-runs"))
+    found = texts.mapInArrow(_run_counts(line_of, levels, sieve, _buckets(texts)),
+                             "bucket int, level int, context array<long>, ending array<long>, n array<long>")
+    found = found.groupBy("bucket").applyInArrow(_repeated, "level int, context long, ending long, n long, key long")
+    return publish(found, new_path(texts.sparkSession, "model-runs"))
 
 
 def grow(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,7 +240,8 @@ def grow(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
     states = states.select("context", "total", "listed", space.alias("space"), F.log((space - F.col("listed")) / space).alias("left_over"))
     before, after = F.col("before"), F.log((F.col("n") + (F.col("space") - F.col("listed")) * F.exp("before")) / F.col("space"))
     tested = found.join(shorter.select(F.col("key").alias("ending"), F.col("log_p").alias("before")), "ending")
-    tested = publish(tested.join(states, "context", "left").withColumn("after", after), new_path(found.sparkSession, "model-tested"))
+    tested = tested.join(states, "context", "left").withColumn("after", after).drop("level", "ending", "space")
+    tested = publish(tested, new_path(found.sparkSession, "model-tested"))
     gain = F.sum(F.col("n") * (F.col("after") - before)) + F.max((F.col("total") - F.col("listed")) * F.col("left_over"))
     kept = tested.where("total is not null").groupBy("context").agg(
         gain.alias("gain"), F.max("left_over").alias("kept"), F.max("total").alias("uses")).where(F.col("gain") >= MIN_GAIN)
@@ -200,33 +252,112 @@ def grow(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
             listed.unionAll(kept.select(F.col("context").alias("key"), "uses", F.col("kept").alias("value"))))
 
 
-def _merged(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+def _merged(parts: list[DataFrame], path: str) -> DataFrame:
     every = reduce(DataFrame.unionByName, [p if "n" in p.columns else p.withColumn("n", F.lit(None).cast("long")) for p in parts])
-    return publish(every.groupBy("key").agg(F.max("uses").alias("uses"), F.max("n").alias("n"), F.sum("value").alias("value")),
-                   new_path(spark, "model-values"))
+    return publish(every.groupBy("key").agg(F.max("uses").alias("uses"), F.max("n").alias("n"), F.sum("value").alias("value")), path)
+
+
+def _byte_windows(line: np.ndarray, at: np.ndarray, back: int) -> np.ndarray:
+    """Each byte with up to ``back`` bytes before it as one number: the nearest
+    stands highest, the byte itself lowest.  Nothing follows a word's start."""
+    out = line.copy()
+    for j in range(1, back + 1):
+        out |= np.where(at >= j - 1, np.roll(line, j), np.uint64(0)) << np.uint64(64 - 8 * j)
+    return out
+
+
+def _byte_keys(symbols: np.ndarray, k: int) -> np.ndarray:
+    """Keys of runs of ``k`` bytes that stand in numbers, the first one lowest."""
+    keys = [symbols >> np.uint64(8 * i) & np.uint64(255) for i in range(k)]
+    while len(keys) > 1:
+        keys = [longer(a, b) for a, b in zip(keys, keys[1:])]
+    return keys[0]
+
+
+def _grow_bytes(windows: np.ndarray, n: np.ndarray, k: int, shorter: tuple) -> tuple[tuple, pa.Table]:
+    """As :func:`grow`, for contexts of ``k`` bytes whose windows are all here."""
+    context_of = windows >> np.uint64(64 - 8 * k)
+    first, n = _combined(context_of << np.uint64(8) | windows & np.uint64(255), n)
+    context, symbol = context_of[first], windows[first] & np.uint64(255)
+    start = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+    own = np.repeat(np.arange(len(start)), np.diff(start, append=len(context)))
+    more = n > 1
+    total, listed, kinds = (np.bincount(own, x, len(start)) for x in (n, n * more, more))
+    space = 2 * total - listed + kinds
+    context, symbol, n, own = context[more], symbol[more], n[more], own[more]
+    before = shorter[1][np.searchsorted(shorter[0], context >> np.uint64(8) << np.uint64(8) | symbol)]
+    after = np.log((n + (space - listed)[own] * np.exp(before)) / space[own])
+    left_over = np.log((space - listed) / space, where=kinds > 0, out=np.zeros(len(start)))
+    gain = np.bincount(own, n * (after - before), len(start)) + (total - listed) * left_over
+    kept = (kinds > 0) & (total >= MIN_COUNT) & (gain >= MIN_GAIN)
+    states, runs_ = np.flatnonzero(kept), kept[own]
+    contexts = np.zeros(len(start), np.uint64)
+    contexts[own] = context
+    keys = np.concatenate([_byte_keys(context[runs_] | symbol[runs_] << np.uint64(8 * k), k + 1),
+                           _byte_keys(contexts[states], k)])
+    values = pa.table({"key": _long(keys), "uses": pa.array(np.concatenate([n[runs_], total[states]]).astype(np.int64)),
+                       "value": np.concatenate([(after - left_over[own] - before)[runs_], left_over[states]])})
+    return (context << np.uint64(8) | symbol, np.where(runs_, after, before)), values
 
 
 def train_spelling(words: DataFrame, bytes_back: int = BYTES_BACK) -> DataFrame:
-    """Values of runs of bytes, fitted to ``(word, n)``."""
+    """Values of runs of bytes, fitted to ``(word, n)``.
+
+    A context's endings are the contexts that start it when read backwards.  So
+    words are cut into windows, and those with the same last two bytes of context
+    are tested together, from the shortest contexts to the longest."""
     spark = words.sparkSession
     words = words.where("n > 0").select(F.col("word").alias("text"), "n")
 
-    def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << 16)
         for b in batches:
             line, at = byte_line(b["text"])
-            sums = np.bincount(line.astype(np.int64), b["n"].to_numpy()[np.cumsum(at == 0) - 1], minlength=256)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(sums.astype(np.int64))], ["key", "n"])
-
-    counts = dict(words.mapInArrow(bytes_of, "key long, n long").groupBy("key").agg(F.sum("n")).collect())
-    total = sum(counts.values())
-    single = [(i, counts.get(i, 0), float(np.log((counts.get(i, 0) + 0.5) / (total + 128)))) for i in range(256)]
-    shorter = spark.createDataFrame(single, "key long, n long, log_p double")
-    parts = [shorter.select("key", F.col("n").alias("uses"), F.col("log_p").alias("value"))]
-    found = count_runs(words, byte_line, range(1, bytes_back + 1))
-    for k in range(1, bytes_back + 1):
-        shorter, part = grow(found.where(F.col("level") == k), shorter)
-        parts.append(part)
-    return _merged(spark, parts)
+            pairs = np.roll(line, 1) << np.uint64(8) | line
+            sums += np.bincount(pairs.astype(np.int64), b["n"].to_numpy()[np.cumsum(at == 0) - 1], len(sums))
+        some = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some].astype(np.int64))], ["pair", "n"])
+
+    pairs = words.mapInArrow(pairs_of, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pair, n = pairs["pair"].to_numpy().astype(np.uint64), pairs["n"].to_numpy()
+    counts = np.bincount((pair & np.uint64(255)).astype(np.int64), n, 256)
+    single = np.log((counts + 0.5) / (counts.sum() + 128))
+    parts = [spark.createDataFrame(pa.table({"key": np.arange(256), "uses": counts.astype(np.int64), "value": single}))]
+    if bytes_back > 7:  # more than a number holds
+        found = count_runs(words, byte_line, range(1, bytes_back + 1))
+        shorter = parts[0].select("key", F.col("uses").alias("n"), F.col("value").alias("log_p"))
+        for k in range(1, bytes_back + 1):
+            shorter, part = grow(found.where(F.col("level") == k), shorter)
+            parts.append(part)
+        return _merged(parts, new_path(spark, "model-values"))
+    if bytes_back and len(pair):
+        windows = pair >> np.uint64(8) << np.uint64(56) | pair & np.uint64(255)
+        one, values = _grow_bytes(windows, n, 1, (np.arange(256, dtype=np.uint64), single))
+        parts.append(spark.createDataFrame(values))
+    if bytes_back > 1 and len(pair):
+        buckets = _buckets(words)
+
+        def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                line, at = byte_line(b["text"])
+                windows, n = _byte_windows(line, at, bytes_back), b["n"].to_numpy()[np.cumsum(at == 0) - 1]
+                first, n = _combined(windows, n)
+                yield _dealt(0, mix(windows[first] >> np.uint64(48)) % np.uint64(buckets), {"windows": windows[first], "n": n})
+
+        def grown(rows: pa.Table) -> pa.Table:
+            windows, n = _lists(rows, "windows", "n")
+            first, n = _combined(windows.view(np.uint64), n)
+            windows, shorter, out = windows.view(np.uint64)[first], one, []
+            for k in range(2, bytes_back + 1):
+                inside = windows >> np.uint64(64 - 8 * (k - 1)) & np.uint64(255) != 32
+                windows, n = windows[inside], n[inside]
+                shorter, values = _grow_bytes(windows, n, k, shorter)
+                out.append(values)
+            return pa.concat_tables(out)
+
+        found = words.mapInArrow(windows_of, "bucket int, level int, windows array<long>, n array<long>")
+        parts.append(found.groupBy("bucket").applyInArrow(grown, "key long, uses long, value double"))
+    return _merged(parts, new_path(spark, "model-values"))
 
 
 def smoothed(counts: np.ndarray, spelled: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
@@ -263,14 +394,13 @@ def _summed(shared, sieve, line_of: Callable, back: int, n_all: float) -> Callab
                 item = np.cumsum(at == 0) - 1
                 sums, rest = np.zeros((3, part.num_rows)), []
                 for where, keys in [(np.arange(len(line)), line), *((w, longer(c, e)) for w, c, e in runs(line, at, back))]:
-                    own, keys = item[where], keys.view(np.int64)
+                    there = _in_sieve(sieve.value, keys)
+                    own, keys = item[where[there]], keys[there].view(np.int64)
                     place = np.minimum(np.searchsorted(names, keys), max(len(names) - 1, 0))
                     found = names[place] == keys if len(names) else np.zeros(len(keys), bool)
                     for total, x in zip(sums, (known, bases, values)):
                         total += np.bincount(own[found], x[place[found]], minlength=part.num_rows)
-                    open_ = np.flatnonzero(~found)
-                    open_ = open_[_in_sieve(sieve.value, keys[open_].view(np.uint64))]
-                    rest.append((own[open_], keys[open_]))
+                    rest.append((own[~found], keys[~found]))
                 own, keys = (np.concatenate(x) for x in zip(*rest))
                 ends = np.cumsum([0, *np.bincount(own, minlength=part.num_rows)])
                 yield pa.RecordBatch.from_arrays(
@@ -281,15 +411,21 @@ def _summed(shared, sieve, line_of: Callable, back: int, n_all: float) -> Callab
     return run
 
 
-def sum_values(items: DataFrame, table: DataFrame, line_of: Callable, back: int, n_all: float = 1.0) -> DataFrame:
-    """``items`` with ``text`` replaced by its number of symbols and the sums
-    over its runs.  ``row`` identifies an item."""
-    spark = items.sparkSession
+@contextmanager
+def lookups(table: DataFrame) -> Iterator[tuple]:
+    """What all tasks hold of a table of values: its most frequent rows and a filter."""
+    context = table.sparkSession.sparkContext
+    held = context.broadcast(_frequent(table)), context.broadcast(_sieve(table))
+    yield held
+    for x in held:
+        x.destroy()
+
+
+def _sum_values(items: DataFrame, table: DataFrame, held: tuple, line_of: Callable, back: int, n_all: float) -> DataFrame:
     kind = items.drop("text").schema
     for name, type_ in (("size", "long"), ("known", "double"), ("base", "double"), ("value", "double"), ("rest", ArrayType(LongType()))):
         kind = kind.add(name, type_)
-    shared, sieve = spark.sparkContext.broadcast(_frequent(table)), spark.sparkContext.broadcast(_sieve(table))
-    sums = publish(items.mapInArrow(_summed(shared, sieve, line_of, back, n_all), kind), new_path(spark, "model-sums"))
+    sums = publish(items.mapInArrow(_summed(*held, line_of, back, n_all), kind), new_path(items.sparkSession, "model-sums"))
     rest = sums.select("row", F.explode("rest").alias("key")).join(table, "key").groupBy("row").agg(
         F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum(F.log10((F.col("n") + 0.1) / F.lit(n_all))).alias("more_base"),
         F.sum("value").alias("more_value"))
@@ -299,6 +435,47 @@ def sum_values(items: DataFrame, table: DataFrame, line_of: Callable, back: int,
     return out
 
 
+def sum_values(items: DataFrame, table: DataFrame, line_of: Callable, back: int, n_all: float = 1.0) -> DataFrame:
+    """``items`` with ``text`` replaced by its number of symbols and the sums
+    over its runs.  ``row`` identifies an item."""
+    with lookups(table) as held:
+        return _sum_values(items, table, held, line_of, back, n_all)
+
+
+def _train(rows: DataFrame, path: str, words_back: int, bytes_back: int) -> tuple[int, int]:
+    """Write the values of all runs of words, fitted to the rows that are not held
+    out, to ``path``.  Returns the numbers of tokens and of different ones."""
+    spark = rows.sparkSession
+    scores = new_path(spark, "model-scores")
+    with temporary_tables(spark):
+        words = rows.select("held_out", "text").mapInArrow(_counted, "word binary, n long")
+        words = publish(words.groupBy("word").agg(F.sum("n").alias("n")), new_path(spark, "model-words"))
+        tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first())
+
+        def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                line, at = word_line(b["word"].cast(pa.string()))
+                yield pa.RecordBatch.from_arrays([_long(line[at == 0]), b["n"], b["word"]], ["row", "n", "text"])
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                log_p = smoothed(b["n"].to_numpy(), b["value"].to_numpy() / np.log(10), tokens, distinct) * np.log(10)
+                yield pa.RecordBatch.from_arrays([b["row"], b["n"], pa.array(log_p)], ["key", "n", "log_p"])
+
+        spelled = sum_values(words.mapInArrow(named, "row long, n long, text binary"), train_spelling(words, bytes_back), byte_line, bytes_back)
+        shorter = publish(spelled.select("row", "n", "value").mapInArrow(scored, "key long, n long, log_p double"), scores)
+    parts = [shorter.select("key", F.col("n").alias("uses"), "n", F.col("log_p").alias("value"))]
+    training = rows.where(~F.col("held_out")).select("text", F.lit(1).cast("long").alias("n"))
+    for k in range(1, words_back + 1):
+        sieve = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= MIN_COUNT)))
+        found = count_runs(training, word_line, range(k, k + 1), sieve)
+        sieve.destroy()
+        shorter, part = grow(found, shorter)
+        parts.append(part)
+    _merged(parts, path)
+    return tokens, distinct
+
+
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_back: int = WORDS_BACK,
                     bytes_back: int = BYTES_BACK) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -316,30 +493,19 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                        held_out(doc_id).alias("held_out"), text_of(text).alias("text"))
-    words = rows.select("held_out", "text").mapInArrow(_counted, "word binary, n long")
-    words = publish(words.groupBy("word").agg(F.sum("n").alias("n")), new_path(spark, "model-words"))
-    tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first())
-    n_all = tokens + 0.1 * (distinct + 1)
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            line, at = word_line(b["word"].cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([_long(line[at == 0]), b["n"], b["word"]], ["row", "n", "text"])
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            log_p = smoothed(b["n"].to_numpy(), b["value"].to_numpy() / np.log(10), tokens, distinct) * np.log(10)
-            yield pa.RecordBatch.from_arrays([b["row"], b["n"], pa.array(log_p)], ["key", "n", "log_p"])
-
-    spelled = sum_values(words.mapInArrow(named, "row long, n long, text binary"), train_spelling(words, bytes_back), byte_line, bytes_back)
-    shorter = publish(spelled.select("row", "n", "value").mapInArrow(scored, "key long, n long, log_p double"), new_path(spark, "model-scores"))
-    parts = [shorter.select("key", F.col("n").alias("uses"), "n", F.col("log_p").alias("value"))]
-    training = rows.where(~F.col("held_out")).select("text", F.lit(1).cast("long").alias("n"))
-    for k in range(1, words_back + 1):
-        sieve = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= MIN_COUNT)))
-        shorter, part = grow(count_runs(training, word_line, range(k, k + 1), sieve), shorter)
-        parts.append(part)
-    out = sum_values(rows, _merged(spark, parts), word_line, words_back, n_all)
-    return out.select("doc_id", "held_out", F.col("size").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
-                      F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
-                      (F.col("value") / F.lit(float(np.log(10)))).alias("score"))
+    paths = [new_path(spark, "scored-texts") for _ in range(PORTIONS)]
+    with temporary_tables(spark):
+        path = new_path(spark, "model-values")
+        with temporary_tables(spark):
+            tokens, distinct = _train(rows, path, words_back, bytes_back)
+        table = spark.read.parquet(path)
+        with lookups(table) as held:
+            for i, scored in enumerate(paths):
+                with temporary_tables(spark):
+                    portion = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(PORTIONS)) == i)
+                    out = _sum_values(portion, table, held, word_line, words_back, tokens + 0.1 * (distinct + 1))
+                    publish(out.select(
+                        "doc_id", "held_out", F.col("size").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+                        F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+                        (F.col("value") / F.lit(float(np.log(10)))).alias("score")), scored)
+    return spark.read.parquet(*paths)

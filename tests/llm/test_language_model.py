@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from marquee.llm.language_model import (
     sum_values,
     train_spelling,
 )
+from marquee.sources.storage import shared_dir
 from tests.llm.rows import corpus, odd_texts, words_of
 
 
@@ -83,6 +85,32 @@ def test_next_bytes_sum_to_one(spark):
         assert chances.sum() == pytest.approx(1)
 
 
+def test_spelling_from_windows_is_that_of_tested_contexts(spark):
+    """Contexts tested one length after the other have the same values."""
+    rng = random.Random(20)
+    counts = Counter(composed(rng, 4000).lower().encode().split())
+    words = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
+    total = sum(len(w) * n + n for w, n in counts.items())
+    single = [(i, sum(w.count(i) * n for w, n in counts.items()) if i != 32 else sum(counts.values())) for i in range(256)]
+    shorter = spark.createDataFrame([(i, n, math.log((n + 0.5) / (total + 128))) for i, n in single], "key long, n long, log_p double")
+    expected = Counter({r["key"]: r["log_p"] for r in shorter.collect()})
+    found = count_runs(words.withColumnRenamed("word", "text"), byte_line, range(1, 5))
+    for k in range(1, 5):
+        shorter, values = grow(found.where(f"level = {k}"), shorter)
+        for r in values.collect():
+            expected[r["key"]] += r["value"]
+    values = {r["key"]: r["value"] for r in train_spelling(words, 4).collect()}
+    assert len(values) > 400 and values == pytest.approx(dict(expected), abs=1e-9)
+
+
+def test_only_the_scores_stay_on_disk(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    rows = score_documents(corpus(spark, odd_texts()), bytes_back=2)
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert left == {"scored-texts"} and rows.count() == len(odd_texts())
+
+
 def test_contexts_count_the_same_in_a_large_corpus(spark):
     def spelled(more):
         words = spark.createDataFrame([(bytearray(b"zqxj"), 400), (bytearray(b"ae"), more)], "word binary, n long")
