@@ -61,19 +61,39 @@ def box_office_cube(spark: SparkSession, root: str) -> DataFrame:
     return publish_report(spark, root, "box_office_cube", lambda: cube_rows(Warehouse(spark, root)))
 
 
+def _marked(rows: DataFrame, key: str, first: str, second: str) -> DataFrame:
+    """Distinct rows of a key and two attributes with ``<first>_marks``: whether a row
+    is the one that counts for its key when both attributes, the first, the second
+    or none of them are told apart."""
+    def counts(*kept: str) -> F.Column:
+        return (F.row_number().over(Window.partitionBy(key, *kept).orderBy(first, second)) == 1).cast("long")
+
+    marks = F.array(F.lit(1).cast("long"), counts(first), counts(second), counts())
+    return rows.select(key, first, second).distinct().withColumn(f"{first}_marks", marks)
+
+
 def cube_rows(wh: Warehouse) -> DataFrame:
-    """The cube.  Facts are summed per year, movie and market first: the sixteen
-    sums, which count movies and markets too, start from those rows."""
+    """The cube.  Its sixteen sums start from one row per mix of attributes and market.
+
+    A movie counts once in each sum that it is part of: of its rows, one is marked
+    for each way to keep or drop attributes, so that movies can be added up too."""
     f = wh.movie_facts("box_office_rev", "tickets_sold", movie=None, market=(), day=("year",), presum=True)
-    g = f.groupBy("year", "movie_key", "market_key").agg(F.sum("box_office_rev").alias("revenue"), F.sum("tickets_sold").alias("tickets"))
     movies = wh.dim("dim_movie", "movie_key", clean_name(blank_to("content_type", "Unknown")).alias("content_type"),
                     F.upper(blank_to("content_rating", "Unrated")).alias("rating"))
-    regions = wh.dim("dim_market_profile", "market_key", "region_name")
-    g = g.join(movies, "movie_key").join(regions, "market_key", "left")
-    g = g.withColumn("region", clean_name(blank_to("region_name", "Unknown")))
-    return g.cube("year", "region", "content_type", "rating").agg(
+    regions = wh.dim("dim_market_profile", "market_key", clean_name(blank_to("region_name", "Unknown")).alias("region"))
+    f = f.join(regions, "market_key", "left").fillna("Unknown", "region")
+    mix = ["year", "region", "content_type", "rating"]
+    sums = f.groupBy("year", "region", "movie_key", "market_key").agg(
+        F.sum("box_office_rev").alias("revenue"), F.sum("tickets_sold").alias("tickets"))
+    sums = sums.join(movies, "movie_key").groupBy(*mix, "market_key").agg(
+        money_sum("revenue").alias("revenue"), F.sum("tickets").alias("tickets"))
+    seen = _marked(f, "movie_key", "year", "region").join(_marked(movies, "movie_key", "content_type", "rating"), "movie_key")
+    seen = seen.groupBy(*mix).agg(*(F.sum(F.col("year_marks")[i // 4] * F.col("content_type_marks")[i % 4]).alias(f"movies_{i}")
+                                    for i in range(16)))
+    movies_of = F.array(*(F.sum(f"movies_{i}") for i in range(16)))
+    return sums.unionByName(seen, allowMissingColumns=True).cube(*mix).agg(
         money_sum("revenue").alias("revenue"), F.sum("tickets").alias("tickets"),
-        F.countDistinct("movie_key").alias("movies"), F.countDistinct("market_key").alias("markets"))
+        movies_of[F.grouping_id().cast("int")].alias("movies"), F.countDistinct("market_key").alias("markets"))
 
 
 def market_growth_drivers(spark: SparkSession, root: str) -> DataFrame:
