@@ -13,7 +13,8 @@ States and the symbols listed in them are rows of Spark tables, of any number.
 A sequence's logarithm is a sum over its runs of symbols: each run adds what it
 gains as a listed symbol after its context, and what is left to shorter
 contexts where it is a context itself.  The most frequent runs are looked up
-in a table of bounded size that all tasks hold, the others by a join.
+in a table of bounded size that all tasks hold, the others where they meet the
+model's rows in buckets of keys.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from marquee.llm.columns import text_of
-from marquee.llm.tokens import join_hashes, mix, text_bytes, word_hashes
+from marquee.llm.tokens import STEP, folded_words, join_hashes, mix, placed_words, text_bytes, word_hashes
 from marquee.sources.storage import new_path, publish, temporary_tables
 
 #: Longest contexts unless others are asked for, in words and in bytes of a word.
@@ -41,8 +42,9 @@ FOLDS = 10
 MIN_COUNT = 8
 MIN_GAIN = 10.0
 SHARED_WORDS = 400_000
-FLUSH = 1_000_000
-RUNS = 4_000_000
+FLUSH = 500_000
+#: Runs that a task holds before it adds up equal ones.
+RUNS = 2_000_000
 PART = 1000
 #: Buckets that the runs of one context go to.
 SPREAD = 16
@@ -52,7 +54,7 @@ PORTIONS = 5
 #: Bits for each key of a filter, and the logarithm of the most bits it has.
 BITS_PER_KEY = 16
 SIEVE_BITS = 30
-END = ""
+END = b""
 
 
 def held_out(doc_id: str) -> Column:
@@ -60,32 +62,41 @@ def held_out(doc_id: str) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(buckets: int) -> Callable:
     """Training counts of words, 0 for those of held-out texts alone.  The
     end of a text counts as the empty word."""
-    counts: list[pa.Table] = []
+    def flushed(held: list) -> pa.RecordBatch:
+        keys, n, words = zip(*held)
+        keys, words = np.concatenate(keys), pa.concat_arrays(words)
+        first, n = _combined(keys, np.concatenate(n))
+        return _dealt(0, mix(keys[first]) % np.uint64(buckets), {"key": keys[first], "n": n, "word": words.take(pa.array(first))})
 
-    def flushed() -> pa.RecordBatch:
-        sums = pa.concat_tables(counts).group_by("word").aggregate([("n", "sum")]).combine_chunks()
-        counts.clear()
-        return pa.RecordBatch.from_arrays([sums["word"].combine_chunks().cast(pa.string()).cast(pa.binary()),
-                                           sums["n_sum"].combine_chunks()], ["word", "n"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, PART):
+                part = batch.slice(start, PART)
+                trains = ~part["held_out"].to_numpy(zero_copy_only=False)
+                data, bounds = text_bytes(part["text"])
+                keys, places = placed_words(data, bounds)
+                first, n = _combined(keys, np.repeat(trains, np.diff(np.searchsorted(places, bounds))).astype(np.int64))
+                order = np.argsort(first)  # words are read in the texts' order
+                first, n = first[order], n[order]
+                held.append((keys[first], n, folded_words(data, bounds, places[first])))
+                held.append((np.zeros(1, np.uint64), np.array([trains.sum()]), pa.array([END], pa.binary())))
+            if sum(len(x[0]) for x in held) > FLUSH:
+                yield flushed(held)
+                held = []
+        if held:
+            yield flushed(held)
+    return run
 
-    for batch in batches:
-        for start in range(0, batch.num_rows, PART):
-            part = batch.slice(start, PART)
-            for held in (False, True):
-                texts = part["text"].filter(pc.equal(part["held_out"], held)).cast(pa.large_string())
-                found = pc.list_flatten(pc.ascii_split_whitespace(pc.ascii_lower(texts))).value_counts()
-                words, n = found.field("values"), found.field("counts")
-                some = pc.not_equal(words, "")  # white space at either end leaves empty parts
-                words = pa.concat_arrays([words.filter(some), pa.array([END] * min(len(texts), 1), pa.large_string())])
-                n = np.append(n.filter(some).to_numpy(), [len(texts)] * min(len(texts), 1)).astype(np.int64)
-                counts.append(pa.table({"word": words, "n": n * (not held)}))
-            if sum(len(x) for x in counts) > FLUSH:
-                yield flushed()
-    if counts:
-        yield flushed()
+
+def _words(rows: pa.Table) -> pa.Table:
+    """The different words of a bucket with the sums of their counts."""
+    keys, n = _lists(rows, "key", "n")
+    first, n = _combined(keys.view(np.uint64), n)
+    return pa.table({"row": keys[first], "n": n, "text": rows["word"].combine_chunks().flatten().take(pa.array(first))})
 
 
 def word_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,23 +137,51 @@ def _long(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
+def _array(x: np.ndarray) -> pa.Array:
+    return _long(x) if x.dtype == np.uint64 else pa.array(x)
+
+
 def _in_sieve(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slot = keys & np.uint64(64 * len(sieve) - 1)
     return sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
 def _sieve(table: DataFrame) -> np.ndarray:
-    """Bits that are set for every key of the table, and for few others.  Their
-    number follows the table's size up to a bound.  They only save work."""
-    n_bits = 1 << min(max(20, (BITS_PER_KEY * table.count()).bit_length()), SIEVE_BITS)
-    slot = F.col("key").bitwiseAND(F.lit(n_bits - 1))
-    bits = table.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
-    rows = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    """Bits that are set for every key in the table's lists, and for few others.
+    Their number follows the table's size up to a bound.  They only save work."""
+    n_bits = 1 << min(max(20, (BITS_PER_KEY * (table.agg(F.sum(F.size("key"))).first()[0] or 0)).bit_length()), SIEVE_BITS)
+    stretch = max(n_bits >> 10, 1 << 16)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in _gathered(batches):
+            slots = _lists(keys, "key")[0] & (n_bits - 1)
+            yield _dealt(0, slots // stretch, {"slot": (slots % stretch).astype(np.int32)})
+
+    def filled(rows: pa.Table) -> pa.Table:
+        bits = np.zeros(stretch, bool)
+        bits[_lists(rows, "slot")[0]] = True
+        return pa.table({"at": rows["bucket"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    found = table.select("key").mapInArrow(dealt, "bucket int, level int, slot array<int>")
     out = np.zeros(n_bits >> 6, np.uint64)
-    out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    rows = found.groupBy("bucket").applyInArrow(filled, "at int, bits binary").toArrow()
+    for at, bits in zip(rows["at"].to_pylist(), rows["bits"]):
+        out[at * stretch >> 6:(at + 1) * stretch >> 6] = np.frombuffer(bits.as_buffer(), np.uint64)
     return out
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in larger tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) > FLUSH:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _combined(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First places of the different keys, in order, and the sums of their counts."""
     order = np.argsort(keys)
@@ -150,7 +189,7 @@ def _combined(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
-def _dealt(level: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _dealt(level: int, bucket: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     """A row for each bucket, with the bucket's part of every column."""
     order = np.argsort(bucket.astype(np.uint16), kind="stable")
     sizes = np.bincount(bucket.astype(np.int64))
@@ -158,7 +197,8 @@ def _dealt(level: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa
     ends = pa.array(np.concatenate([[0], np.cumsum(sizes[some])]), pa.int32())
     return pa.RecordBatch.from_arrays(
         [pa.array(some, pa.int32()), pa.array(np.full(len(some), level, np.int32)),
-         *(pa.ListArray.from_arrays(ends, _long(x[order])) for x in columns.values())], ["bucket", "level", *columns])
+         *(pa.ListArray.from_arrays(ends, x.take(pa.array(order)) if isinstance(x, pa.Array) else _array(x[order]))
+           for x in columns.values())], ["bucket", "level", *columns])
 
 
 def _lists(rows: pa.Table, *names: str) -> list[np.ndarray]:
@@ -174,15 +214,14 @@ def _run_counts(line_of: Callable, levels: range, sieve, buckets: int) -> Callab
     """Counts of runs, by the number of symbols in their context.  Runs of a
     context stand together, but those of a frequent one go to several buckets."""
     def flushed(held: list) -> Iterator[pa.RecordBatch]:
+        found = {k: [x[1:] for x in held if x[0] == k] for k in levels}
+        held.clear()
         for k in levels:
-            mine = [x[1:] for x in held if x[0] == k]
-            if not sum(len(x[0]) for x in mine):
+            if not sum(len(x[0]) for x in found[k]):
                 continue
-            context, ending, n = (np.concatenate(x) for x in zip(*mine))
+            context, ending, n = (np.concatenate(x) for x in zip(*found.pop(k)))
             first, n = _combined(longer(context, ending), n)
             context, ending = context[first], ending[first]
-            order = np.argsort(context)
-            context, ending, n = context[order], ending[order], n[order]
             bucket = (mix(context) + mix(ending) % np.uint64(SPREAD)) % np.uint64(buckets)
             yield _dealt(k, bucket, {"context": context, "ending": ending, "n": n})
 
@@ -202,7 +241,7 @@ def _run_counts(line_of: Callable, levels: range, sieve, buckets: int) -> Callab
                         size += len(where)
                 if size > RUNS:
                     yield from flushed(held)
-                    held, size = [], 0
+                    size = 0
         yield from flushed(held)
     return run
 
@@ -368,45 +407,112 @@ def smoothed(counts: np.ndarray, spelled: np.ndarray, tokens: int, distinct: int
     return (np.logaddexp(seen, np.log(max(distinct, 1)) + np.log(10) * spelled) - np.log(tokens + max(distinct, 1))) / np.log(10)
 
 
-def _frequent(table: DataFrame) -> pa.Table:
-    """The most frequent rows, ``SHARED_WORDS`` at most, by key."""
-    step = F.floor(F.log2(F.col("uses") + 1) * 8)
-    sizes = sorted(((r["step"], r["count"]) for r in table.groupBy(step.alias("step")).count().collect()), reverse=True)
-    least, held = None, 0
-    for s, count in sizes:
+def _packed(parts: list[DataFrame], path: str, buckets: int) -> DataFrame:
+    """Values of all keys in one row for each bucket of keys.  A key's values are
+    added up; it has a count if it is a word."""
+    every = reduce(DataFrame.unionByName, [p if "n" in p.columns else p.withColumn("n", F.lit(None).cast("long")) for p in parts])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in _gathered(batches):
+            keys = t["key"].to_numpy()
+            yield _dealt(buckets, mix(keys.view(np.uint64)) % np.uint64(buckets), {
+                "key": keys, "uses": t["uses"].to_numpy(), "n": t["n"].fill_null(-1).to_numpy(), "value": t["value"].to_numpy()})
+
+    def merged(rows: pa.Table) -> pa.Table:
+        keys, uses, n, values = _lists(rows, "key", "uses", "n", "value")
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        columns = {"key": keys[order[first]], "uses": np.maximum.reduceat(uses[order], first),
+                   "n": np.maximum.reduceat(n[order], first), "value": np.add.reduceat(values[order], first)}
+        return pa.Table.from_batches([_dealt(buckets, np.full(len(first), rows["bucket"][0].as_py()), columns)])
+
+    kind = "bucket int, level int, key array<long>, uses array<long>, n array<long>, value array<double>"
+    out = every.select("key", "uses", "n", "value").mapInArrow(dealt, kind).groupBy("bucket").applyInArrow(merged, kind)
+    return publish(out.withColumnRenamed("level", "buckets"), path)
+
+
+def _frequent(table: DataFrame) -> tuple[np.ndarray, ...]:
+    """The most frequent keys, ``SHARED_WORDS`` at most, as :func:`_ordered` has them."""
+    def steps(uses: np.ndarray) -> np.ndarray:
+        return np.floor(np.log2(uses + 1) * 8).astype(np.int64)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = np.bincount(steps(b["uses"].flatten().to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["step", "n"])
+
+    sizes = table.select("uses").mapInArrow(counted, "step long, n long").groupBy("step").agg(F.sum("n")).collect()
+    least, held = 1 << 60, 0
+    for step, count in sorted(sizes, reverse=True):
         held += count
         if held > SHARED_WORDS:
             break
-        least = s
-    return table.where(step >= least if least is not None else F.lit(False)).toArrow().sort_by("key")
+        least = step
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            some = pa.array(steps(b["uses"].flatten().to_numpy()) >= least)
+            yield pa.RecordBatch.from_arrays([b[name].flatten().filter(some) for name in ("key", "value", "n")], ["key", "value", "n"])
+
+    rows = table.select("key", "uses", "value", "n").mapInArrow(chosen, "key long, value double, n long").toArrow()
+    return _ordered(*(rows[name].to_numpy() for name in ("key", "value", "n")))
+
+
+def _ordered(keys: np.ndarray, values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Scrambled keys in order, where those with the same first bits start, values,
+    and counts.  :func:`_places` finds keys in the first two."""
+    names = keys.view(np.uint64) * STEP
+    order = np.argsort(names)
+    names, bits = names[order], max(len(names).bit_length() + 1, 8)
+    starts = np.searchsorted(names, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).astype(np.int32)
+    return np.append(names, ~np.uint64(0)), starts, np.append(values[order], 0.0), np.append(n[order], -1)
+
+
+def _places(names: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are among the names, and the places of those."""
+    keys = keys * STEP
+    at = starts[keys >> np.uint64(65 - len(starts).bit_length())]
+    late = np.flatnonzero(names[at] < keys)
+    while len(late):
+        at[late] += 1
+        late = late[names[at[late]] < keys[late]]
+    there = names[at] == keys
+    return there, at[there]
+
+
+def _base(n: np.ndarray, n_all: float) -> np.ndarray:
+    return np.where(n < 0, 0.0, np.log10((np.maximum(n, 0) + 0.1) / n_all))
 
 
 def _summed(shared, sieve, line_of: Callable, back: int, n_all: float) -> Callable:
+    """Sums over the runs of each item that all tasks know, and the other runs'
+    keys, those of single symbols first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        names, values = table["key"].to_numpy(), table["value"].to_numpy()
-        counts = table["n"].fill_null(-1).to_numpy()
-        known, bases = (counts > 0).astype(float), np.where(counts < 0, 0, np.log10((np.maximum(counts, 0) + 0.1) / n_all))
+        names, starts, values, counts = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, PART):
                 part = batch.slice(start, PART)
                 line, at = line_of(part["text"])
                 item = np.cumsum(at == 0) - 1
-                sums, rest = np.zeros((3, part.num_rows)), []
-                for where, keys in [(np.arange(len(line)), line), *((w, longer(c, e)) for w, c, e in runs(line, at, back))]:
+                known, base, value, rest = np.zeros(part.num_rows), np.zeros(part.num_rows), np.zeros(part.num_rows), []
+                for where, keys in [(None, line), *((w, longer(c, e)) for w, c, e in runs(line, at, back))]:
+                    own = item if where is None else item[where]
+                    there, place = _places(names, starts, keys)
+                    mine = own[there]
+                    value += np.bincount(mine, values[place], part.num_rows)
+                    if where is None:
+                        n = counts[place]
+                        known += np.bincount(mine, n > 0, part.num_rows)
+                        base += np.bincount(mine, _base(n, n_all), part.num_rows)
+                    own, keys = own[~there], keys[~there]
                     there = _in_sieve(sieve.value, keys)
-                    own, keys = item[where[there]], keys[there].view(np.int64)
-                    place = np.minimum(np.searchsorted(names, keys), max(len(names) - 1, 0))
-                    found = names[place] == keys if len(names) else np.zeros(len(keys), bool)
-                    for total, x in zip(sums, (known, bases, values)):
-                        total += np.bincount(own[found], x[place[found]], minlength=part.num_rows)
-                    rest.append((own[~found], keys[~found]))
+                    rest.append((own[there], keys[there]))
                 own, keys = (np.concatenate(x) for x in zip(*rest))
                 ends = np.cumsum([0, *np.bincount(own, minlength=part.num_rows)])
                 yield pa.RecordBatch.from_arrays(
                     [*(c for c, name in zip(part.columns, part.schema.names) if name != "text"),
-                     pa.array(np.bincount(item, minlength=part.num_rows)), *(pa.array(x) for x in sums),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(own, kind="stable")]))],
+                     pa.array(np.bincount(item, minlength=part.num_rows)), *(pa.array(x) for x in (known, base, value)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _long(keys[np.argsort(own, kind="stable")]))],
                     [*(name for name in part.schema.names if name != "text"), "size", "known", "base", "value", "rest"])
     return run
 
@@ -421,15 +527,46 @@ def lookups(table: DataFrame) -> Iterator[tuple]:
         x.destroy()
 
 
+def _looked_up(sums: DataFrame, table: DataFrame, n_all: float) -> DataFrame:
+    """``(row, more_known, more_base, more_value)``: sums over the keys that the
+    rows list in ``rest``.  Keys meet the table's in buckets, and what is found
+    there meets in buckets of rows."""
+    buckets = (table.select("buckets").first() or [1])[0]
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            keys = b["rest"].flatten().to_numpy()
+            if len(keys):
+                rows = np.repeat(b["row"].to_numpy(), b["rest"].value_lengths().to_numpy())
+                yield _dealt(0, mix(keys.view(np.uint64)) % np.uint64(buckets), {"row": rows, "key": keys})
+
+    def met(asked: pa.Table, named: pa.Table) -> pa.Table:
+        rows, keys = _lists(asked, "row", "key")
+        names, starts, values, n = _ordered(*_lists(named, "key", "value", "n"))
+        there, place = _places(names, starts, keys.view(np.uint64))
+        rows, own = np.unique(rows[there], return_inverse=True)
+        n = n[place]
+        out = {"row": rows} | {name: np.bincount(own, x, len(rows)).astype(float) for name, x in
+                               (("known", n > 0), ("base", _base(n, n_all)), ("value", values[place]))}
+        return pa.Table.from_batches([_dealt(0, mix(rows.view(np.uint64)) % np.uint64(buckets), out)])
+
+    def added(rows: pa.Table) -> pa.Table:
+        row, *parts = _lists(rows, "row", "known", "base", "value")
+        names, own = np.unique(row, return_inverse=True)
+        return pa.table({"row": names} | {name: np.bincount(own, x, len(names)).astype(float) for name, x in zip(("more_known", "more_base", "more_value"), parts)})
+
+    wanted = sums.select("row", "rest").mapInArrow(asked, "bucket int, level int, row array<long>, key array<long>")
+    found = wanted.groupBy("bucket").cogroup(table.select("bucket", "key", "value", "n").groupBy("bucket")).applyInArrow(
+        met, "bucket int, level int, row array<long>, known array<double>, base array<double>, value array<double>")
+    return found.groupBy("bucket").applyInArrow(added, "row long, more_known double, more_base double, more_value double")
+
+
 def _sum_values(items: DataFrame, table: DataFrame, held: tuple, line_of: Callable, back: int, n_all: float) -> DataFrame:
     kind = items.drop("text").schema
     for name, type_ in (("size", "long"), ("known", "double"), ("base", "double"), ("value", "double"), ("rest", ArrayType(LongType()))):
         kind = kind.add(name, type_)
     sums = publish(items.mapInArrow(_summed(*held, line_of, back, n_all), kind), new_path(items.sparkSession, "model-sums"))
-    rest = sums.select("row", F.explode("rest").alias("key")).join(table, "key").groupBy("row").agg(
-        F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum(F.log10((F.col("n") + 0.1) / F.lit(n_all))).alias("more_base"),
-        F.sum("value").alias("more_value"))
-    out = sums.drop("rest").join(rest, "row", "left")
+    out = sums.drop("rest").join(_looked_up(sums.where(F.size("rest") > 0), table, n_all), "row", "left")
     for name in ("known", "base", "value"):
         out = out.withColumn(name, F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))).drop(f"more_{name}")
     return out
@@ -438,6 +575,7 @@ def _sum_values(items: DataFrame, table: DataFrame, held: tuple, line_of: Callab
 def sum_values(items: DataFrame, table: DataFrame, line_of: Callable, back: int, n_all: float = 1.0) -> DataFrame:
     """``items`` with ``text`` replaced by its number of symbols and the sums
     over its runs.  ``row`` identifies an item."""
+    table = _packed([table], new_path(table.sparkSession, "model-lookups"), _buckets(table))
     with lookups(table) as held:
         return _sum_values(items, table, held, line_of, back, n_all)
 
@@ -448,31 +586,27 @@ def _train(rows: DataFrame, path: str, words_back: int, bytes_back: int) -> tupl
     spark = rows.sparkSession
     scores = new_path(spark, "model-scores")
     with temporary_tables(spark):
-        words = rows.select("held_out", "text").mapInArrow(_counted, "word binary, n long")
-        words = publish(words.groupBy("word").agg(F.sum("n").alias("n")), new_path(spark, "model-words"))
+        words = rows.select("held_out", "text").mapInArrow(
+            _counted(_buckets(rows)), "bucket int, level int, key array<long>, n array<long>, word array<binary>")
+        words = publish(words.groupBy("bucket").applyInArrow(_words, "row long, n long, text binary"), new_path(spark, "model-words"))
         tokens, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first())
 
-        def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                line, at = word_line(b["word"].cast(pa.string()))
-                yield pa.RecordBatch.from_arrays([_long(line[at == 0]), b["n"], b["word"]], ["row", "n", "text"])
-
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 log_p = smoothed(b["n"].to_numpy(), b["value"].to_numpy() / np.log(10), tokens, distinct) * np.log(10)
                 yield pa.RecordBatch.from_arrays([b["row"], b["n"], pa.array(log_p)], ["key", "n", "log_p"])
 
-        spelled = sum_values(words.mapInArrow(named, "row long, n long, text binary"), train_spelling(words, bytes_back), byte_line, bytes_back)
+        spelled = sum_values(words, train_spelling(words.withColumnRenamed("text", "word"), bytes_back), byte_line, bytes_back)
         shorter = publish(spelled.select("row", "n", "value").mapInArrow(scored, "key long, n long, log_p double"), scores)
     parts = [shorter.select("key", F.col("n").alias("uses"), "n", F.col("log_p").alias("value"))]
     training = rows.where(~F.col("held_out")).select("text", F.lit(1).cast("long").alias("n"))
     for k in range(1, words_back + 1):
-        sieve = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= MIN_COUNT)))
+        sieve = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= MIN_COUNT).select(F.array("key").alias("key"))))
         found = count_runs(training, word_line, range(k, k + 1), sieve)
         sieve.destroy()
         shorter, part = grow(found, shorter)
         parts.append(part)
-    _merged(parts, path)
+    _packed(parts, path, _buckets(rows))
     return tokens, distinct
 
 

@@ -66,6 +66,22 @@ def word_hashes(texts: pa.Array, fold: bool = True, prefix: int = 0) -> tuple[np
     ``fold`` makes A-Z equal a-z; with ``prefix``, only so many bytes of each
     word count."""
     data, bounds = text_bytes(texts)
+    hashes, places = placed_words(data, bounds, fold, prefix)
+    return hashes, np.searchsorted(places, bounds)
+
+
+def folded_words(data: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> pa.Array:
+    """The words that start at ``places``, with A-Z as a-z."""
+    ends = np.append(np.flatnonzero(IS_WHITE[data]), len(data))
+    sizes = np.minimum(ends[np.searchsorted(ends, places)], bounds[np.searchsorted(bounds, places, "right")]) - places
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    found = data[np.repeat(places - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    found = np.where((found >= 65) & (found <= 90), found + 32, found).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found)])
+
+
+def placed_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True, prefix: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts with these bytes, and where they start."""
     codes = FOLDED if fold else CODES
     hashes, places, start = [], [], 0
     while start < len(data):
@@ -88,8 +104,7 @@ def word_hashes(texts: pa.Array, fold: bool = True, prefix: int = 0) -> tuple[np
             places.append(at + start)
         start = end
     none = np.zeros(0, np.uint64)
-    places = np.concatenate([none.astype(np.int64), *places])
-    return np.concatenate([none, *hashes]), np.searchsorted(places, bounds)
+    return np.concatenate([none, *hashes]), np.concatenate([none.astype(np.int64), *places])
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,10 +1,12 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import language_model
@@ -18,6 +20,7 @@ from marquee.llm.language_model import (
     score_documents,
     sum_values,
     train_spelling,
+    word_line,
 )
 from marquee.sources.storage import shared_dir
 from tests.llm.rows import corpus, odd_texts, words_of
@@ -153,5 +156,21 @@ def test_very_long_and_repeated_texts(spark):
     assert len({r["score"] for r in rows if r["doc_id"] == 0}) == 1
 
 
+def test_counting_runs_takes_little_memory():
+    """Equal runs are added up before a task holds many."""
+    rng = np.random.default_rng(21)
+
+    def batches():
+        for _ in range(10):  # 5 million made-up words
+            texts = [" ".join(map(str, x)) for x in rng.integers(0, 10**6, (500, 1000))]
+            yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(np.ones(len(texts), np.int64))], ["text", "n"])
+
+    tracemalloc.start()
+    n = sum(b["n"].flatten().to_numpy().sum() for b in language_model._run_counts(word_line, range(1, 2), None, 8)(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 10 * 500 * 1001 and peak < 300e6
+
+
 def test_no_documents(spark):
     assert score_documents(corpus(spark, ["x"]).where("false")).count() == 0
